@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -69,6 +70,8 @@ def _norm(v, places):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(_norm(x, places) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None).isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
