@@ -146,7 +146,9 @@ def test_representatives_equal_sequential_greedy(spark, request, which):
 
 def test_greedy_on_a_chain_is_not_transitive(spark):
     # a-b, b-c: a is kept, b folds into a, c stays its own representative.
-    s = lambda n: (n, "addr", None)
+    def s(n):
+        return (n, "addr", None)
+
     edges = [(s("a"), s("b")), (s("b"), s("c"))]
     schema = "v struct<business_name:string,business_address:string,business_phone_number:string>, " \
              "w struct<business_name:string,business_address:string,business_phone_number:string>"
