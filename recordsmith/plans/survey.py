@@ -22,7 +22,7 @@ from recordsmith.operators.reshape import (
     stack_all,
     stack_distinct,
 )
-from recordsmith.sources.tables import publish_table, read_table
+from recordsmith.sources.tables import current_version_path, publish_table, read_table
 
 # Shared pre-wave layout, in order.
 PRE_WAVE_LAYOUT = [
@@ -98,6 +98,11 @@ UNDECIDED_LABELS = ["IND", "DK/UND/REF", "OTHER"]
 
 INTERVIEW_KEY = ["personid", "date", "voterbaseid"]
 
+PRE_ANSWERS_SCHEMA = (
+    "personid bigint, voterbaseid string, typecode string, questionid int, response int, "
+    "phone string, date string"
+)
+
 
 # --- 2016 pre wave -----------------------------------------------------------------
 
@@ -130,11 +135,12 @@ def gov_vote_label(decoded: DataFrame) -> DataFrame:
     )
 
 
-def pivot_pre_2016(decoded: DataFrame) -> DataFrame:
-    """Long answers to one row per interview in the pre-wave layout.
+def pivot_partial(decoded: DataFrame) -> DataFrame:
+    """Long answers to one row per interview: 17 pivoted maxima and the vote label.
 
-    One aggregation computes all 17 pivoted columns and the vote label; it is
-    combined map-side, so repeated or skewed interview keys stay cheap.
+    One aggregation, combined map-side, so repeated or skewed interview keys
+    stay cheap. Every column is a maximum, so partial results over parts of
+    the answers combine with ``merge_partials`` into the result over all.
     """
     aggs = [
         F.max(F.when(F.col("masterquestion") == mq, F.col("master_response"))).alias(col)
@@ -144,12 +150,28 @@ def pivot_pre_2016(decoded: DataFrame) -> DataFrame:
     aggs.append(
         F.max(F.when(is_gov, recode("master_response", GOV_VOTE_MASTER_RULES))).alias("pre_gov_vote")
     )
-    wide = decoded.groupBy(*INTERVIEW_KEY).agg(*aggs)
+    return decoded.groupBy(*INTERVIEW_KEY).agg(*aggs)
+
+
+def merge_partials(*partials: DataFrame) -> DataFrame:
+    """Combine partial pivots: per interview, the maximum of each column."""
+    stacked = stack_all(*partials)
+    values = [c for c in stacked.columns if c not in INTERVIEW_KEY]
+    return stacked.groupBy(*INTERVIEW_KEY).agg(*[F.max(c).alias(c) for c in values])
+
+
+def conform_pre_2016(wide: DataFrame) -> DataFrame:
+    """A pivot in the shared 36-column pre-wave layout."""
     return conform_schema(
         wide, PRE_WAVE_LAYOUT, {"vb_voterbase_id": "voterbaseid", "year": F.lit(2016)}
     )
 
 
+def pivot_pre_2016(decoded: DataFrame) -> DataFrame:
+    """Long answers to one row per interview in the pre-wave layout."""
+    return conform_pre_2016(pivot_partial(decoded))
+
+
 # --- 2017 pre wave -----------------------------------------------------------------
 
 def pre_wave_2017_from(interviews: DataFrame, extras: DataFrame) -> DataFrame:
@@ -347,6 +369,44 @@ def switcher_panel(spark: SparkSession, base: str) -> DataFrame:
     return publish_table(build_switcher_panel(spark, base), "switcher_panel")
 
 
+POST_BATCH_KEY = ["personid_post", "year_post"]
+
+
+def merge_post_batch(stored: DataFrame | None, latest_pre: DataFrame, post_batch: DataFrame) -> DataFrame:
+    """The panel after folding in a batch of post-wave rows.
+
+    All rows of one (personid_post, year_post) pair arrive in the same batch;
+    the batch replaces every stored panel row of its pairs (NULL equal to NULL)
+    with the panel rows it gives, so merging a batch twice changes nothing.
+    """
+    fresh = panel_from(latest_pre, post_batch)
+    if stored is None:
+        return fresh
+    keys = post_batch.select(*[F.col(c).alias(f"_k_{c}") for c in POST_BATCH_KEY]).distinct()
+    cond = None
+    for c in POST_BATCH_KEY:
+        one = stored[c].eqNullSafe(keys[f"_k_{c}"])
+        cond = one if cond is None else cond & one
+    kept = stored.join(keys, cond, "left_anti")
+    return kept.unionByName(fresh)
+
+
+def upsert_post_batches(latest_pre: DataFrame, batches, name: str = "switcher_panel_upserted") -> DataFrame:
+    """Merge each post-wave batch in turn into the stored panel ``name``; return it.
+
+    Each merge publishes a new version of the stored table, so a stop between
+    batches leaves the table as of the last completed merge, and rerunning a
+    batch after a stop gives the same table.
+    """
+    spark = latest_pre.sparkSession
+    for batch in batches:
+        path = current_version_path(spark, name)
+        stored = spark.read.parquet(path) if path else None
+        publish_table(merge_post_batch(stored, latest_pre, batch), name)
+    path = current_version_path(spark, name)
+    return spark.read.parquet(path)
+
+
 def summarize_panel(panel: DataFrame) -> DataFrame:
     return panel.groupBy("year", "year_post", "pre_gov_vote", "post_gov_vote").agg(
         F.count(F.lit(1)).alias("n_rows"),

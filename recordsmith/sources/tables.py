@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.session import workspace_dir
 
-_COMMIT_SCHEMA = "name string, version string, path string, committed_at string"
+_COMMIT_SCHEMA = "name string, version string, path string, committed_at string, tag string"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -34,8 +34,12 @@ def _commit_log(spark: SparkSession) -> str:
     return f"{tables_root(spark)}/_commits"
 
 
-def publish_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the new current version of table ``name``; return it read back."""
+def publish_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
+                  tag: str | None = None) -> DataFrame:
+    """Write ``df`` as the new current version of table ``name``; return it read back.
+
+    ``tag`` is recorded with the commit (streams record the micro-batch id).
+    """
     spark = df.sparkSession
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -44,7 +48,7 @@ def publish_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    commit = spark.createDataFrame([(name, version, path, stamp)], _COMMIT_SCHEMA)
+    commit = spark.createDataFrame([(name, version, path, stamp, tag)], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").json(_commit_log(spark))
     return spark.read.schema(df.schema).parquet(path)
 
@@ -64,6 +68,16 @@ def current_version_path(spark: SparkSession, name: str) -> str | None:
     return None if row is None else row["path"]
 
 
+def committed_tags(spark: SparkSession, name: str) -> set[str]:
+    """Tags recorded by the commits of ``name`` (small: one per commit)."""
+    try:
+        log = spark.read.schema(_COMMIT_SCHEMA).json(_commit_log(spark))
+    except Exception:
+        return set()
+    rows = log.filter((F.col("name") == name) & F.col("tag").isNotNull()).select("tag").collect()
+    return {r["tag"] for r in rows}
+
+
 def read_published(spark: SparkSession, name: str) -> DataFrame:
     """The current version of a published table."""
     path = current_version_path(spark, name)
