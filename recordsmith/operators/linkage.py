@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordsmith.functions.similarity import token_set_score, token_sort_score
+from recordsmith.functions.minhash import band_keys, shingles, signature
+from recordsmith.functions.similarity import token_set_score, token_sort_score, tokens
 from recordsmith.session import cut_lineage
 
 TRIPLE = ["business_name", "business_address", "business_phone_number"]
@@ -29,6 +30,12 @@ MATCH_THRESHOLD = 75
 # Block sizes above this many entities are split over several join tasks.
 PAIRS_SALT_CHUNK = 256
 
+# MinHash LSH for approximate candidates: character shingle length, and bands
+# of rows per band (16 x 2 = 32 hash functions).
+LSH_SHINGLE = 3
+LSH_BANDS = 16
+LSH_ROWS = 2
+
 
 def distinct_entities(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct combinations of ``cols`` with their row counts (NULL equals NULL)."""
@@ -57,32 +64,34 @@ def block_sizes(blocks: DataFrame, key: str = "business_postal_code") -> DataFra
     return blocks.groupBy(key, "band").agg(F.count(F.lit(1)).alias("spellings"))
 
 
-def candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
-                    salt_chunk: int = PAIRS_SALT_CHUNK) -> DataFrame:
-    """Each unordered pair of different entities in one block, smaller triple on the left.
+def pairs_within(groups: DataFrame, keys: Sequence[str], salt_chunk: int = PAIRS_SALT_CHUNK) -> DataFrame:
+    """Each unordered pair of different triples sharing ``keys``: columns ``keys``, ``l``, ``r``.
 
-    A self equi-join on (block, salt). A block of n entities is split into
-    ceil(n / salt_chunk) salts: each left entity takes one salt from a hash of
-    its triple, and the right side is repeated once per salt of its block, so a
-    block holding a large share of entities is spread over many tasks while
+    ``l`` and ``r`` are structs of the triple, ``l < r`` (field by field, NULL
+    smallest). A self equi-join on (keys, salt): a group of n triples is split
+    into ceil(n / salt_chunk) salts; each left triple takes one salt from a hash
+    of itself and the right side is repeated once per salt of its group, so a
+    group holding a large share of triples is spread over many tasks while
     every pair is still produced exactly once.
     """
-    sized = blocks.join(
-        block_sizes(blocks, key).withColumn(
-            "_salts", F.greatest(F.lit(1), F.ceil(F.col("spellings") / F.lit(salt_chunk))).cast("int")
-        ).drop("spellings"),
-        [key, "band"],
+    keys = list(keys)
+    sizes = groups.groupBy(*keys).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(salt_chunk))).cast("int").alias("_salts")
     )
+    sized = groups.join(sizes, keys)
     v = F.struct(*[F.col(c) for c in TRIPLE])
     left = sized.select(
-        key, "band", v.alias("l"),
+        *keys, v.alias("l"),
         F.pmod(F.xxhash64(*TRIPLE), F.col("_salts")).cast("int").alias("_salt"),
     )
     right = sized.select(
-        key, "band", v.alias("r"),
+        *keys, v.alias("r"),
         F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
     )
-    pairs = left.join(right, [key, "band", "_salt"]).filter(F.col("l") < F.col("r"))
+    return left.join(right, [*keys, "_salt"]).filter(F.col("l") < F.col("r")).drop("_salt")
+
+
+def _flatten_pair(pairs: DataFrame, key: str) -> DataFrame:
     return pairs.select(
         key, "band",
         F.col("l.business_name").alias("name_left"),
@@ -94,6 +103,34 @@ def candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
     )
 
 
+def candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
+                    salt_chunk: int = PAIRS_SALT_CHUNK) -> DataFrame:
+    """Each unordered pair of different entities in one block, smaller triple on the left."""
+    return _flatten_pair(pairs_within(blocks, [key, "band"], salt_chunk), key)
+
+
+def lsh_candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
+                        shingle: int = LSH_SHINGLE, bands: int = LSH_BANDS,
+                        rows: int = LSH_ROWS) -> DataFrame:
+    """Pairs of a block whose names are likely similar, without comparing all pairs.
+
+    Names are reduced to their sorted distinct normalised tokens (so word
+    order, case, spacing and repeats do not matter), cut into character
+    shingles and MinHashed; two triples become a candidate when they share a
+    block and agree on every position of at least one band. A pair found in
+    several bands is output once. Every output row is a pair of
+    ``candidate_pairs``; the work grows with the bucket sizes, not the squares
+    of the block sizes.
+    """
+    name = F.array_join(F.array_sort(F.array_distinct(tokens("business_name"))), " ")
+    sig = signature(shingles(name, shingle), bands * rows)
+    keyed = blocks.select(
+        key, "band", *TRIPLE, F.explode(band_keys(sig, bands, rows)).alias("_b")
+    ).select(key, "band", *TRIPLE, F.col("_b.lsh_band").alias("_lsh_band"), F.col("_b.bucket").alias("_bucket"))
+    pairs = pairs_within(keyed, [key, "band", "_lsh_band", "_bucket"])
+    return _flatten_pair(pairs, key).distinct()
+
+
 def field_scores(pairs: DataFrame) -> DataFrame:
     """Add name and address set scores and the phone sort score (0-100 each)."""
     return pairs.select(
@@ -232,11 +269,12 @@ def split_by_membership(rows: DataFrame, reps: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce(F.col("_hit"), F.lit(False)).alias("is_variant"))
 
 
-def canonicalize(rows: DataFrame, reps: DataFrame) -> DataFrame:
+def canonicalize(rows: DataFrame, reps: DataFrame, flag: str | None = None) -> DataFrame:
     """Rewrite variant rows to their representative's triple; other columns kept.
 
     The mapping has one row per variant triple, so the row count is unchanged.
-    A representative with a NULL phone gives a NULL phone (no coalesce).
+    A representative with a NULL phone gives a NULL phone (no coalesce). With
+    ``flag``, a boolean column of that name tells which rows were rewritten.
     """
     keys = variant_keys(reps).withColumn("_hit", F.lit(True))
     joined = rows.join(keys, _null_safe_on(rows, keys, "_k_"), "left")
@@ -248,4 +286,7 @@ def canonicalize(rows: DataFrame, reps: DataFrame) -> DataFrame:
             F.col("business_phone_number")
         ),
     }
-    return joined.select(*[rewritten.get(c, F.col(c)).alias(c) for c in rows.columns])
+    out = [rewritten.get(c, F.col(c)).alias(c) for c in rows.columns]
+    if flag:
+        out.append(hit.alias(flag))
+    return joined.select(*out)

@@ -19,6 +19,7 @@ from recordsmith.operators.linkage import (
     candidate_pairs,
     canonicalize,
     distinct_entities,
+    lsh_candidate_pairs,
     field_scores,
     match_edges,
     match_lists,
@@ -29,6 +30,7 @@ from recordsmith.operators.linkage import (
 )
 from recordsmith.plans.quality import report, report_counts
 from recordsmith.sources.delimited import INSPECTION_SCHEMA, read_delimited, write_delimited
+from recordsmith.session import cut_lineage
 from recordsmith.sources.tables import publish_table, read_table, tables_root
 
 POSTAL = "business_postal_code"
@@ -72,13 +74,17 @@ def score_pairs(blocks: DataFrame) -> DataFrame:
     return weighted_scores(field_scores(pairs))
 
 
-def resolve(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Scored pairs and the representative map for the given inspection rows."""
+def resolve(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scored pairs, the representative map and the matched edges of inspection rows.
+
+    The edges (both directions, one row per distinct matched pair and
+    direction) feed the rounds and the final mapping, so they are materialised
+    once and the pair scoring runs a single time.
+    """
     scored = score_pairs(blocks_of(rows))
-    matches = scored.filter("match")
-    edges = match_edges(matches)
+    edges = cut_lineage(match_edges(scored.filter("match")))
     reps = representative_map(edges, select_representatives(edges))
-    return scored, reps
+    return scored, reps, edges
 
 
 def inspection_checks(rows: DataFrame) -> DataFrame:
@@ -159,24 +165,36 @@ def clean_inspection_export(spark: SparkSession, export_path: str, sep: str = "|
     """The whole cleaning job over a delimited raw export.
 
     Loads the export with the declared schema, resolves spellings, publishes the
-    restaurant and inspection tables (each replacing its earlier version),
-    reports counts of raw rows, matched pairs and rewritten rows, and returns
-    the canonical rows (one per raw row).
+    representative map, the canonical rows, and the restaurant and inspection
+    tables (each replacing its earlier version only once fully written, so a
+    rerun after a stop leaves the same tables), publishes a one-row report of
+    raw rows, matched pairs and rewritten rows, and returns the canonical rows
+    (one per raw row).
     """
     raw = read_delimited(spark, export_path, INSPECTION_SCHEMA, sep=sep)
-    scored, reps = resolve(raw)
+    _, reps, edges = resolve(raw)
     reps = publish_table(reps, "restaurant_representatives")
-    canonical = publish_table(canonicalize(raw, reps), "canonical_inspections")
+    flagged = publish_table(canonicalize(raw, reps, flag="_rewritten"), "canonical_inspections")
+    canonical = flagged.drop("_rewritten")
     restaurants, facts = clean_tables(canonical)
     publish_table(restaurants, "clean_restaurants")
     publish_table(facts, "clean_inspection_facts")
-    variants = reps.filter(~F.col("is_representative"))
-    report(
+    counts = flagged.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count(F.when(F.col("_rewritten"), 1)).alias("rewritten_rows"),
+    ).first()
+    figures = report(
         "clean_inspections",
-        raw_rows=canonical.count(),
-        matched_pairs=scored.filter("match").count(),
-        rewritten_rows=split_by_membership(raw, reps).filter("is_variant").count(),
-        variants=variants.count(),
+        raw_rows=counts["raw_rows"],
+        matched_pairs=edges.count() // 2,
+        rewritten_rows=counts["rewritten_rows"],
+        variants=reps.filter(~F.col("is_representative")).count(),
+    )
+    publish_table(
+        spark.createDataFrame(
+            [figures], "raw_rows bigint, matched_pairs bigint, rewritten_rows bigint, variants bigint"
+        ),
+        "clean_inspections_report",
     )
     return canonical
 
@@ -202,6 +220,16 @@ def restaurant_candidate_pairs(spark: SparkSession, base: str) -> DataFrame:
     return candidate_pairs(blocks_of(_rows(spark, base)), POSTAL)
 
 
+def restaurant_lsh_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Likely-similar pairs of spellings per block, found by MinHash LSH on names.
+
+    For blocks too large to compare every pair: a subset of the candidate pairs
+    that keeps nearly all matching pairs while its size follows the number of
+    similar names rather than the square of the block size.
+    """
+    return lsh_candidate_pairs(blocks_of(_rows(spark, base)), POSTAL)
+
+
 def restaurant_field_scores(spark: SparkSession, base: str) -> DataFrame:
     """Name, address and phone similarity of every candidate pair."""
     return score_pairs(blocks_of(_rows(spark, base))).drop("total", "match")

@@ -34,11 +34,10 @@ def _commit_log(spark: SparkSession) -> str:
     return f"{tables_root(spark)}/_commits"
 
 
-def publish_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-                  tag: str | None = None) -> DataFrame:
-    """Write ``df`` as the new current version of table ``name``; return it read back.
+def write_version(df: DataFrame, name: str, partition_by: list[str] | None = None) -> tuple[str, str, str]:
+    """Write ``df`` into a new, not yet current version folder of ``name``.
 
-    ``tag`` is recorded with the commit (streams record the micro-batch id).
+    Returns (version, path, stamp) for ``commit_versions``.
     """
     spark = df.sparkSession
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -48,9 +47,31 @@ def publish_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    commit = spark.createDataFrame([(name, version, path, stamp, tag)], _COMMIT_SCHEMA)
+    return version, path, stamp
+
+
+def commit_versions(spark: SparkSession, written: dict[str, tuple[str, str, str]],
+                    tag: str | None = None) -> None:
+    """Make written versions current, all in one commit-log write.
+
+    The log append is one job writing one file, so either every table of the
+    group becomes current or none does.
+    """
+    rows = [(name, version, path, stamp, tag) for name, (version, path, stamp) in written.items()]
+    commit = spark.createDataFrame(rows, _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").json(_commit_log(spark))
-    return spark.read.schema(df.schema).parquet(path)
+
+
+def publish_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
+                  tag: str | None = None) -> DataFrame:
+    """Write ``df`` as the new current version of table ``name``; return it read back.
+
+    ``tag`` is recorded with the commit (streams record the micro-batch id).
+    """
+    spark = df.sparkSession
+    written = write_version(df, name, partition_by)
+    commit_versions(spark, {name: written}, tag)
+    return spark.read.schema(df.schema).parquet(written[1])
 
 
 def current_version_path(spark: SparkSession, name: str) -> str | None:

@@ -178,3 +178,45 @@ def test_summary_counts_add_up(spark, small):
     split = linkage.variant_rows_split(spark, small)
     total_rewritten = summary.agg(F.sum("rewritten_rows")).first()[0]
     assert total_rewritten == split.filter("is_variant").count()
+
+
+# --- approximate candidates -------------------------------------------------------------------
+
+PAIR_KEY = ["business_postal_code", "band", "name_left", "address_left", "phone_left",
+            "name_right", "address_right", "phone_right"]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_lsh_candidates_are_exact_pairs_and_keep_matches(spark, request, which):
+    base = request.getfixturevalue(which)
+    lsh = linkage.restaurant_lsh_candidates(spark, base).cache()
+    every = linkage.restaurant_candidate_pairs(spark, base)
+    matches = linkage.restaurant_matches(spark, base).select(*PAIR_KEY).cache()
+    on = [lsh[c].eqNullSafe(every[c]) for c in PAIR_KEY]
+    assert lsh.join(every, on, "left_anti").count() == 0
+    assert lsh.count() == lsh.distinct().count()
+    n_match = matches.count()
+    found = matches.join(lsh, [matches[c].eqNullSafe(lsh[c]) for c in PAIR_KEY], "left_semi").count()
+    assert found >= 0.95 * n_match
+    assert lsh.count() <= 20 * n_match + 1000
+
+
+def test_lsh_pairs_respelled_names_and_skips_unrelated_ones(spark):
+    from recordsmith.operators.linkage import lsh_candidate_pairs
+
+    rows = [
+        ("94110", 3, "Golden Dragon Cafe", "1 Main St", None),
+        ("94110", 3, "GOLDEN  dragon cafe", "1 Main Street", "4155550100"),
+        ("94110", 3, "Cafe Golden Dragon", "1 Main St", None),
+        ("94110", 3, "Zzyzx Quantum Bistro", "9 Elm St", None),
+        ("94112", 3, "Golden Dragon Cafe", "1 Main St", None),
+    ]
+    blocks = spark.createDataFrame(
+        rows, "business_postal_code string, band int, business_name string, "
+              "business_address string, business_phone_number string")
+    got = {(r.name_left, r.name_right) for r in lsh_candidate_pairs(blocks).collect()}
+    assert got == {
+        ("GOLDEN  dragon cafe", "Golden Dragon Cafe"),
+        ("Cafe Golden Dragon", "GOLDEN  dragon cafe"),
+        ("Cafe Golden Dragon", "Golden Dragon Cafe"),
+    }
