@@ -210,3 +210,51 @@ def short_decimal(col: Column, places: int = 6) -> Column:
     tiny = F.concat(sign, F.when(k >= 10, two_digit).otherwise(one_digit))
     small = (F.abs(r) < F.lit(1e-4)) & (r != 0)
     return F.when(r.isNull(), F.lit(None).cast("string")).when(small, tiny).otherwise(positional)
+
+
+# --- cross-validated grid search ---------------------------------------------------------
+
+def pool(parts: Sequence[Moments]) -> Moments:
+    """Exact moments of the union of disjoint row sets from their own moments.
+
+    mean = sum n_i m_i / n and cov = sum n_i (C_i + d_i d_i') / n with
+    d_i = m_i - mean: the parallel form of the population covariance.
+    """
+    parts = [p for p in parts if p.n > 0]
+    n = sum(p.n for p in parts)
+    mean = sum(p.n * p.mean for p in parts) / n
+    cov = sum(p.n * (p.cov + np.outer(p.mean - mean, p.mean - mean)) for p in parts) / n
+    return Moments(parts[0].names, n, mean, cov)
+
+
+def fit_ridge(m: Moments, xs: Sequence[str], y: str, penalty: float) -> FittedModel:
+    """Ridge regression on standardised predictors: (R + penalty I) b = r_xy.
+
+    ``penalty`` is on the correlation scale, so it does not depend on units;
+    0 gives ordinary least squares. The intercept is not penalised.
+    """
+    if penalty == 0:
+        return fit(m, xs, y)
+    iy = m.index(y)
+    ix = [m.index(x) for x in xs]
+    c_xx = m.cov[np.ix_(ix, ix)]
+    c_xy = m.cov[ix, iy]
+    scale = np.sqrt(np.diag(c_xx))
+    scale = np.where(scale > 0, scale, 1.0)
+    corr = c_xx / np.outer(scale, scale)
+    beta = np.linalg.solve(corr + penalty * np.eye(len(ix)), c_xy / scale) / scale
+    intercept = float(m.mean[iy] - beta @ m.mean[ix])
+    model = FittedModel(tuple(xs), y, intercept, tuple(float(b) for b in beta), None, None, m.n)
+    r2 = r2_on(m, model)
+    return FittedModel(tuple(xs), y, intercept, model.coefficients, r2, adjusted(r2, m.n, len(xs)), m.n)
+
+
+def mse_on(m: Moments, model: FittedModel) -> float:
+    """Mean squared error of ``model`` on the rows summarised by ``m``."""
+    iy = m.index(model.target)
+    ix = [m.index(x) for x in model.predictors]
+    beta = np.array(model.coefficients)
+    c_xx = m.cov[np.ix_(ix, ix)]
+    c_xy = m.cov[ix, iy]
+    bias = m.mean[iy] - model.intercept - beta @ m.mean[ix]
+    return float(bias * bias + max(m.cov[iy, iy] - 2 * beta @ c_xy + beta @ c_xx @ beta, 0.0))
