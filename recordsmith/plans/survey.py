@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordsmith.operators.joins import broadcast_if_small
 from recordsmith.operators.reshape import (
     conform_schema,
     keep_latest_rows,
@@ -109,16 +110,16 @@ PRE_ANSWERS_SCHEMA = (
 def decode_answers(answers: DataFrame, questions: DataFrame, responses: DataFrame) -> DataFrame:
     """Attach ``masterquestion`` and ``master_response`` to every answer row.
 
-    Both codebooks are fixed-size lookup tables, so they are broadcast and the
-    answers are never shuffled for the decode.
+    Both codebooks are fixed-size lookup tables: once their row counts are
+    checked they are broadcast, and the answers are never shuffled for the decode.
     """
     q = questions.select("typecode", "questionid", "masterquestion")
     r = responses.select(
         "typecode", "questionid", F.col("response_id").alias("response"), "master_response"
     )
     return (
-        answers.join(F.broadcast(q), ["typecode", "questionid"], "left")
-        .join(F.broadcast(r), ["typecode", "questionid", "response"], "left")
+        answers.join(broadcast_if_small(q), ["typecode", "questionid"], "left")
+        .join(broadcast_if_small(r), ["typecode", "questionid", "response"], "left")
         .select(*answers.columns, "masterquestion", "master_response")
     )
 
@@ -445,8 +446,8 @@ def check_pre_answers(answers: DataFrame, questions: DataFrame, responses: DataF
         .distinct()
         .withColumn("_r_found", F.lit(True))
     )
-    flagged = answers.join(F.broadcast(q), ["typecode", "questionid"], "left").join(
-        F.broadcast(r), ["typecode", "questionid", "response"], "left"
+    flagged = answers.join(broadcast_if_small(q), ["typecode", "questionid"], "left").join(
+        broadcast_if_small(r), ["typecode", "questionid", "response"], "left"
     )
     reason = (
         F.when(F.col("personid").isNull(), "no_person")
