@@ -58,13 +58,19 @@ def blocks_of(rows: DataFrame) -> DataFrame:
     return assign_blocks(entities_of(rows)).select(*ENTITY_COLUMNS, "band")
 
 
-def score_pairs(blocks: DataFrame) -> DataFrame:
+def score_pairs(blocks: DataFrame, candidates: str = "all") -> DataFrame:
     """Field scores, total and match flag for every candidate pair.
 
-    Pair counts grow quadratically within a block while AQE only sees input
-    bytes, so the pairs are spread over a partition count derived from the
-    exact number of pairs (one figure from the small block-size table).
+    ``candidates`` is ``"all"`` (every pair in a block) or ``"lsh"`` (only the
+    pairs MinHash LSH finds likely similar, for blocks too large to compare
+    fully). Pair counts grow quadratically within a block while AQE only sees
+    input bytes, so all-pairs scoring is spread over a partition count derived
+    from the exact number of pairs (one figure from the small block-size table).
     """
+    if candidates == "lsh":
+        return weighted_scores(field_scores(lsh_candidate_pairs(blocks, POSTAL)))
+    if candidates != "all":
+        raise ValueError(f"unknown candidate source {candidates!r}")
     spark = blocks.sparkSession
     sizes = block_sizes(blocks, POSTAL)
     n_pairs = sizes.agg(F.sum(F.col("spellings") * (F.col("spellings") - 1) / 2)).first()[0] or 0
@@ -74,14 +80,15 @@ def score_pairs(blocks: DataFrame) -> DataFrame:
     return weighted_scores(field_scores(pairs))
 
 
-def resolve(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def resolve(rows: DataFrame, candidates: str = "all") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Scored pairs, the representative map and the matched edges of inspection rows.
 
     The edges (both directions, one row per distinct matched pair and
     direction) feed the rounds and the final mapping, so they are materialised
-    once and the pair scoring runs a single time.
+    once and the pair scoring runs a single time. ``candidates`` is passed to
+    ``score_pairs``.
     """
-    scored = score_pairs(blocks_of(rows))
+    scored = score_pairs(blocks_of(rows), candidates)
     edges = cut_lineage(match_edges(scored.filter("match")))
     reps = representative_map(edges, select_representatives(edges))
     return scored, reps, edges
@@ -230,6 +237,16 @@ def restaurant_lsh_candidates(spark: SparkSession, base: str) -> DataFrame:
     return lsh_candidate_pairs(blocks_of(_rows(spark, base)), POSTAL)
 
 
+def restaurant_lsh_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Matching pairs among the LSH candidates only, with their scores.
+
+    The scalable path of the cleaning job: scoring work follows the number of
+    likely-similar pairs, not the square of the block sizes. Every row is a row
+    of ``restaurant_matches``; a matching pair the LSH step misses is absent.
+    """
+    return score_pairs(blocks_of(_rows(spark, base)), "lsh").filter("match").drop("match")
+
+
 def restaurant_field_scores(spark: SparkSession, base: str) -> DataFrame:
     """Name, address and phone similarity of every candidate pair."""
     return score_pairs(blocks_of(_rows(spark, base))).drop("total", "match")

@@ -220,3 +220,10 @@ def test_lsh_pairs_respelled_names_and_skips_unrelated_ones(spark):
         ("Cafe Golden Dragon", "GOLDEN  dragon cafe"),
         ("Cafe Golden Dragon", "Golden Dragon Cafe"),
     }
+
+
+def test_lsh_matches_are_a_near_complete_subset_of_all_matches(spark, small):
+    lsh = linkage.restaurant_lsh_matches(spark, small)
+    full = linkage.restaurant_matches(spark, small)
+    assert lsh.exceptAll(full).count() == 0
+    assert lsh.count() >= 0.95 * full.count()
