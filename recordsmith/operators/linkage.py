@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordsmith.functions.minhash import band_keys, shingles, signature
+from recordsmith.functions.minhash import with_band_keys
 from recordsmith.functions.similarity import token_set_score, token_sort_score, tokens
 from recordsmith.session import cut_lineage
 
@@ -123,10 +123,8 @@ def lsh_candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
     of the block sizes.
     """
     name = F.array_join(F.array_sort(F.array_distinct(tokens("business_name"))), " ")
-    sig = signature(shingles(name, shingle), bands * rows)
-    keyed = blocks.select(
-        key, "band", *TRIPLE, F.explode(band_keys(sig, bands, rows)).alias("_b")
-    ).select(key, "band", *TRIPLE, F.col("_b.lsh_band").alias("_lsh_band"), F.col("_b.bucket").alias("_bucket"))
+    keyed = cut_lineage(with_band_keys(blocks, name, [key, "band", *TRIPLE], shingle, bands, rows))
+    keyed = keyed.withColumnsRenamed({"lsh_band": "_lsh_band", "bucket": "_bucket"})
     pairs = pairs_within(keyed, [key, "band", "_lsh_band", "_bucket"])
     return _flatten_pair(pairs, key).distinct()
 

@@ -67,14 +67,19 @@ def score_pairs(blocks: DataFrame, candidates: str = "all") -> DataFrame:
     input bytes, so all-pairs scoring is spread over a partition count derived
     from the exact number of pairs (one figure from the small block-size table).
     """
-    if candidates == "lsh":
-        return weighted_scores(field_scores(lsh_candidate_pairs(blocks, POSTAL)))
-    if candidates != "all":
+    if candidates not in ("all", "lsh"):
         raise ValueError(f"unknown candidate source {candidates!r}")
+    # The distinct spellings are far fewer than the raw rows; materialise them
+    # once so the raw table is scanned a single time for all uses below.
+    blocks = cut_lineage(blocks)
     spark = blocks.sparkSession
+    parallel = spark.sparkContext.defaultParallelism
+    if candidates == "lsh":
+        pairs = cut_lineage(lsh_candidate_pairs(blocks, POSTAL))
+        parts = max(parallel, int(pairs.count() // PAIRS_PER_TASK) + 1)
+        return weighted_scores(field_scores(pairs.repartition(parts)))
     sizes = block_sizes(blocks, POSTAL)
     n_pairs = sizes.agg(F.sum(F.col("spellings") * (F.col("spellings") - 1) / 2)).first()[0] or 0
-    parallel = spark.sparkContext.defaultParallelism
     parts = max(parallel, int(n_pairs // PAIRS_PER_TASK) + 1)
     pairs = candidate_pairs(blocks, POSTAL).repartition(parts)
     return weighted_scores(field_scores(pairs))
@@ -224,7 +229,7 @@ def restaurant_blocks(spark: SparkSession, base: str) -> DataFrame:
 
 def restaurant_candidate_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Each pair of different spellings sharing a block, once, smaller triple left."""
-    return candidate_pairs(blocks_of(_rows(spark, base)), POSTAL)
+    return candidate_pairs(cut_lineage(blocks_of(_rows(spark, base))), POSTAL)
 
 
 def restaurant_lsh_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -234,7 +239,7 @@ def restaurant_lsh_candidates(spark: SparkSession, base: str) -> DataFrame:
     that keeps nearly all matching pairs while its size follows the number of
     similar names rather than the square of the block size.
     """
-    return lsh_candidate_pairs(blocks_of(_rows(spark, base)), POSTAL)
+    return lsh_candidate_pairs(cut_lineage(blocks_of(_rows(spark, base))), POSTAL)
 
 
 def restaurant_lsh_matches(spark: SparkSession, base: str) -> DataFrame:
@@ -319,9 +324,9 @@ def inspection_row_checks(spark: SparkSession, base: str) -> DataFrame:
 
 def restaurant_block_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Entities and pairs per block, with each block's share of all pairs."""
-    sizes = block_sizes(blocks_of(_rows(spark, base)), POSTAL).withColumn(
+    sizes = cut_lineage(block_sizes(blocks_of(_rows(spark, base)), POSTAL).withColumn(
         "pairs", (F.col("spellings") * (F.col("spellings") - 1) / 2).cast("bigint")
-    )
+    ))
     total = sizes.agg(F.sum("pairs")).first()[0] or 0
     share = F.lit(None).cast("double") if total == 0 else F.col("pairs") / F.lit(float(total))
     return sizes.select(
