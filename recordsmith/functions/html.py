@@ -197,11 +197,16 @@ def page_parts_of(html: str | None) -> dict | None:
     }
 
 
-@F.pandas_udf(PAGE_PARTS_SCHEMA)
-def page_parts(html: pd.Series) -> pd.DataFrame:
+def _page_parts_batch(html: pd.Series) -> pd.DataFrame:
     """Arrow-batched ``page_parts_of`` over a column of HTML text."""
     rows = [page_parts_of(h) for h in html.tolist()]
     empty = {"links": None, "payload": None, "items": None, "description": None,
              "location_address": None}
     return pd.DataFrame([r if r is not None else empty for r in rows],
                         columns=list(empty))
+
+
+# Parsing is a pure function, but it is declared non-deterministic so that the
+# optimizer does not copy it into a pushed-down filter, which would parse
+# every page a second time.
+page_parts = F.pandas_udf(_page_parts_batch, PAGE_PARTS_SCHEMA).asNondeterministic()

@@ -168,7 +168,8 @@ def match_edges(matches: DataFrame) -> DataFrame:
         F.col("address_right").alias("business_address"),
         F.col("phone_right").alias("business_phone_number"),
     )
-    e = matches.select(left.alias("v"), right.alias("w"))
+    # Materialised first: the mirrored copy must not score the pairs again.
+    e = cut_lineage(matches.select(left.alias("v"), right.alias("w")))
     return e.unionByName(e.select(F.col("w").alias("v"), F.col("v").alias("w"))).distinct()
 
 

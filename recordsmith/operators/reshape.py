@@ -94,10 +94,11 @@ def keep_latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
             F.max(F.col(order).isNull().cast("int")).alias("_has_null"),
             F.max(order).alias("_latest"),
         )
-        .filter(F.col("_has_null") == 0)
-        .select(F.col(key).alias("_key"), "_latest")
+        .withColumnRenamed(key, "_key")
     )
-    dated = df.filter(F.col(order).isNotNull()).join(
-        latest, (F.col(key) == F.col("_key")) & (F.col(order) == F.col("_latest")), "left_semi"
+    # One left join: a NULL key finds no partner and keeps only undated rows.
+    joined = df.join(latest, F.col(key) == F.col("_key"), "left")
+    keep = F.col(order).isNull() | (
+        (F.col("_has_null") == 0) & (F.col(order) == F.col("_latest"))
     )
-    return df.filter(F.col(order).isNull()).unionByName(dated)
+    return joined.filter(keep).select(*df.columns)
