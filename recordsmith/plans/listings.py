@@ -481,3 +481,102 @@ def price_changes_of(pages: DataFrame) -> DataFrame:
 def listing_price_changes(spark: SparkSession, base: str) -> DataFrame:
     """Listings fetched at least twice whose price or transaction changed between first and last."""
     return price_changes_of(_pages(spark, base))
+
+
+# --- search index pages ------------------------------------------------------------------
+
+# URL words of the site's search pages: building type and transaction type as
+# the site spells them ("appartment" is accepted as a misspelling of apartment).
+BUILDING_SLUGS = {"house": "casas", "apartment": "departamentos", "appartment": "departamentos"}
+TRANSACTION_SLUGS = {"rent": "renta", "sale": "venta"}
+SEARCH_REGION = "distrito-federal"
+# An index page: origin, building word, transaction word, optional page number.
+INDEX_URL_PATTERN = (
+    r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)/(casas|departamentos)-en-(renta|venta)-en-"
+    + SEARCH_REGION + r"(?:-pagina-([0-9]+))?\.html$"
+)
+
+
+def _lookup(mapping: dict[str, str], key: Column) -> Column:
+    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])[F.lower(key)]
+
+
+def search_urls(searches: DataFrame, base: Column | str) -> DataFrame:
+    """Adds ``search_prefix``: ``{base}/{building}-en-{transaction}-en-distrito-federal``.
+
+    ``searches`` has ``building_type`` (house or apartment) and
+    ``transaction_type`` (rent or sale), case-insensitive; an unknown type gives
+    a NULL prefix.
+    """
+    base_col = F.col(base) if isinstance(base, str) else base
+    return searches.withColumn(
+        "search_prefix",
+        F.concat(
+            F.regexp_replace(base_col, "/+$", ""), F.lit("/"),
+            _lookup(BUILDING_SLUGS, F.col("building_type")), F.lit("-en-"),
+            _lookup(TRANSACTION_SLUGS, F.col("transaction_type")), F.lit(f"-en-{SEARCH_REGION}"),
+        ),
+    )
+
+
+def paginate_urls(searches: DataFrame, n_pages: Column | int) -> DataFrame:
+    """One row per page 1..n of each search: ``page`` and ``url``.
+
+    Page 1 is ``{prefix}.html``; page n is ``{prefix}-pagina-{n}.html``.
+    """
+    n = F.lit(n_pages) if isinstance(n_pages, int) else n_pages
+    paged = searches.withColumn("page", F.explode(F.sequence(F.lit(1), n)))
+    prefix = F.col("search_prefix")
+    return paged.withColumn(
+        "url",
+        F.when(F.col("page") == 1, F.concat(prefix, F.lit(".html"))).otherwise(
+            F.concat(prefix, F.lit("-pagina-"), F.col("page").cast("string"), F.lit(".html"))
+        ),
+    )
+
+
+def search_pages_of(pages: DataFrame) -> DataFrame:
+    """Every index page each search should have, with its fetches and latest status.
+
+    A search (site, building type, transaction type) is known from any fetched
+    index URL or any index link on a usable page; its page count is the highest
+    page number seen either way, so a next-page link that was never fetched
+    shows up as a page with no fetch.
+    """
+    links = links_of(ok_pages(pages))
+    absolute = F.when(F.col("href").startswith("/"), F.concat(url_origin(F.col("url")), F.col("href")))
+    seen = pages.select("url").unionByName(
+        links.select(F.coalesce(absolute, F.col("href")).alias("url"))
+    )
+    parts = seen.select(
+        F.regexp_extract("url", INDEX_URL_PATTERN, 1).alias("origin"),
+        F.regexp_extract("url", INDEX_URL_PATTERN, 2).alias("building_slug"),
+        F.regexp_extract("url", INDEX_URL_PATTERN, 3).alias("transaction_slug"),
+        F.coalesce(
+            F.regexp_extract("url", INDEX_URL_PATTERN, 4).try_cast("int"), F.lit(1)
+        ).alias("page"),
+    ).filter(F.col("origin") != "")
+    building_of = {"casas": "house", "departamentos": "apartment"}
+    transaction_of = {v: k for k, v in TRANSACTION_SLUGS.items()}
+    searches = parts.groupBy("origin", "building_slug", "transaction_slug").agg(
+        F.max("page").alias("n_pages")
+    ).select(
+        "origin", "n_pages",
+        _lookup(building_of, F.col("building_slug")).alias("building_type"),
+        _lookup(transaction_of, F.col("transaction_slug")).alias("transaction_type"),
+    )
+    expected = paginate_urls(search_urls(searches, "origin"), F.col("n_pages"))
+    fetched = pages.groupBy("url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.max(F.struct("fetched_at", "status")).alias("_last"),
+    )
+    return expected.join(fetched, "url", "left").select(
+        "url", "building_type", "transaction_type", F.col("page").cast("int"),
+        F.coalesce(F.col("fetches"), F.lit(0)).cast("bigint").alias("fetches"),
+        F.col("_last.status").alias("last_status"),
+    )
+
+
+def search_page_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Each search index page that should exist, fetched or not, with its fetch count and status."""
+    return search_pages_of(_pages(spark, base))

@@ -194,3 +194,47 @@ def test_build_listings_rows_are_linked_ok_pages(spark, request, which):
     assert sorted(r.url for r in built.select("url").collect()) == sorted(r.url for r in want.collect())
     assert built.columns == ["url", *listings.LISTING_COLUMNS]
     assert built.filter(F.col("url").isNull()).count() == 0
+
+
+# --- search index pages ---------------------------------------------------------------------
+
+def test_search_urls_and_pages(spark):
+    from recordsmith.plans.listings import paginate_urls, search_urls
+
+    searches = spark.createDataFrame(
+        [("House", "rent"), ("appartment", "sale"), ("castle", "rent")],
+        "building_type string, transaction_type string",
+    )
+    got = paginate_urls(search_urls(searches, F.lit("https://site.example/")), 2).collect()
+    urls = sorted((r.url or "NULL") for r in got)
+    assert urls == sorted([
+        "https://site.example/casas-en-renta-en-distrito-federal.html",
+        "https://site.example/casas-en-renta-en-distrito-federal-pagina-2.html",
+        "https://site.example/departamentos-en-venta-en-distrito-federal.html",
+        "https://site.example/departamentos-en-venta-en-distrito-federal-pagina-2.html",
+        "NULL", "NULL",
+    ])
+
+
+def test_search_page_coverage_finds_unfetched_next_pages(spark):
+    import datetime
+
+    from recordsmith.plans.listings import search_pages_of
+
+    # Made-up pages of an invented site for the test.
+    site = "https://demo.example"
+    t = datetime.datetime(2018, 7, 1, 12, 0, 0)
+    page1 = '<html><body><a href="/casas-en-venta-en-distrito-federal-pagina-2.html">2</a></body></html>'
+    page2 = '<html><body><a href="/casas-en-venta-en-distrito-federal-pagina-3.html">3</a></body></html>'
+    pages = spark.createDataFrame(
+        [
+            (f"{site}/casas-en-venta-en-distrito-federal.html", 200, page1, t),
+            (f"{site}/casas-en-venta-en-distrito-federal-pagina-2.html", 500, None, t),
+            (f"{site}/casas-en-venta-en-distrito-federal-pagina-2.html", 200, page2,
+             t + datetime.timedelta(hours=1)),
+            (f"{site}/propiedades/x-1.html", 200, "<html></html>", t),
+        ],
+        "url string, status int, html string, fetched_at timestamp",
+    )
+    got = {(r.page, r.fetches, r.last_status) for r in search_pages_of(pages).collect()}
+    assert got == {(1, 1, 200), (2, 2, 200), (3, 0, None)}
