@@ -44,8 +44,10 @@ FACT_COLUMNS = [
     "inspection_score", "inspection_type", "violation_id", "violation_description",
     "risk_category",
 ]
-# Target number of candidate pairs scored per task.
+# Target number of candidate pairs scored per task, and the most tasks one
+# scoring stage is split into (beyond it, tasks simply get more pairs).
 PAIRS_PER_TASK = 50_000
+MAX_SCORING_PARTITIONS = 100_000
 
 
 # --- DataFrame-level steps --------------------------------------------------------------
@@ -76,11 +78,11 @@ def score_pairs(blocks: DataFrame, candidates: str = "all") -> DataFrame:
     parallel = spark.sparkContext.defaultParallelism
     if candidates == "lsh":
         pairs = cut_lineage(lsh_candidate_pairs(blocks, POSTAL))
-        parts = max(parallel, int(pairs.count() // PAIRS_PER_TASK) + 1)
+        parts = max(parallel, min(int(pairs.count() // PAIRS_PER_TASK) + 1, MAX_SCORING_PARTITIONS))
         return weighted_scores(field_scores(pairs.repartition(parts)))
     sizes = block_sizes(blocks, POSTAL)
     n_pairs = sizes.agg(F.sum(F.col("spellings") * (F.col("spellings") - 1) / 2)).first()[0] or 0
-    parts = max(parallel, int(n_pairs // PAIRS_PER_TASK) + 1)
+    parts = max(parallel, min(int(n_pairs // PAIRS_PER_TASK) + 1, MAX_SCORING_PARTITIONS))
     pairs = candidate_pairs(blocks, POSTAL).repartition(parts)
     return weighted_scores(field_scores(pairs))
 
