@@ -105,3 +105,20 @@ def read_published(spark: SparkSession, name: str) -> DataFrame:
     if path is None:
         raise LookupError(f"table {name!r} has not been published")
     return spark.read.parquet(path)
+
+
+def commits_of(spark: SparkSession, name: str) -> list:
+    """(version, path, committed_at, tag) of every commit of ``name``, oldest first.
+
+    Metadata only: one small row per commit.
+    """
+    try:
+        log = spark.read.schema(_COMMIT_SCHEMA).json(_commit_log(spark))
+    except Exception:
+        return []
+    return (
+        log.filter(F.col("name") == name)
+        .orderBy("committed_at", "version")
+        .select("version", "path", "committed_at", "tag")
+        .collect()
+    )

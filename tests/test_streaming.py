@@ -83,3 +83,24 @@ def test_post_batches_upsert_to_the_full_panel(spark, request, which):
     got = survey.upsert_post_batches(latest_pre, batches + [batches[0], batches[2]],
                                      name=f"t_{uuid.uuid4().hex}")
     assert rows_of_spark(got) == rows_of_spark(survey.build_switcher_panel(spark, base))
+
+
+def test_merge_stream_compacts_mid_run_and_reads_pending_deltas(spark, small, tmp_path):
+    from recordsmith.sources.tables import commits_of, publish_table
+    from recordsmith.streaming.ingest import current_merged, file_stream, merge_stream
+
+    pages = spark.read.parquet(os.path.join(small, "fetched_pages.parquet"))
+    folder = str(tmp_path / f"in-{uuid.uuid4().hex}")
+    _arrive(pages, folder, 5, range(5))
+    name = f"t_{uuid.uuid4().hex}"
+    stream = file_stream(spark, folder, jobs.FETCH_SCHEMA, 1)
+    got = merge_stream(stream, name, listings.latest_fetches, listings.latest_fetches, compact_every=2)
+    assert rows_of_spark(got) == rows_of_spark(listings.latest_fetches(pages))
+    assert len(commits_of(spark, name)) >= 2
+
+    # A delta committed just before a stop, never compacted, is still read.
+    extra = pages.limit(3).withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 3650 DAYS"))
+    publish_table(listings.latest_fetches(extra), f"{name}__delta", tag="999")
+    merged = current_merged(spark, name, listings.latest_fetches)
+    want = listings.latest_fetches(pages.unionByName(extra))
+    assert rows_of_spark(merged) == rows_of_spark(want)
