@@ -139,20 +139,30 @@ def field_scores(pairs: DataFrame) -> DataFrame:
     )
 
 
-def weighted_scores(scored: DataFrame, weights=MATCH_WEIGHTS, threshold=MATCH_THRESHOLD) -> DataFrame:
+def weighted_scores(scored: DataFrame, weights=MATCH_WEIGHTS, threshold=MATCH_THRESHOLD,
+                    compat: bool = False) -> DataFrame:
     """Weighted total and match flag.
 
     Sums are taken in integers and divided once, so the threshold test is exact.
     When both phones are NULL the phone weight is dropped and the rest rescaled.
+    A total of 100 matches, since the two spellings of a pair always differ.
+
+    ``compat`` reproduces the original scoring literally: with both phones
+    NULL the weighted sum is divided by 90 instead of 0.9 (so such pairs never
+    match), and a total of exactly 100 does not match.
     """
     wn, wa, wp = weights
     both_null = F.col("phone_left").isNull() & F.col("phone_right").isNull()
     full = wn * F.col("name_score") + wa * F.col("address_score") + wp * F.col("phone_score")
     partial = wn * F.col("name_score") + wa * F.col("address_score")
-    total = F.when(both_null, partial / F.lit(wn + wa)).otherwise(full / F.lit(wn + wa + wp))
-    match = F.when(both_null, partial > threshold * (wn + wa)).otherwise(
-        full > threshold * (wn + wa + wp)
-    )
+    whole = wn + wa + wp
+    # Divisor of the partial sum when both phones are NULL: rescaled to the
+    # remaining weight, or (compat) that weight times 100, as originally written.
+    rest = (wn + wa) * (100 if compat else 1)
+    total = F.when(both_null, partial / F.lit(rest)).otherwise(full / F.lit(whole))
+    match = F.when(both_null, partial > threshold * rest).otherwise(full > threshold * whole)
+    if compat:
+        match = match & F.when(both_null, partial < 100 * rest).otherwise(full < 100 * whole)
     return scored.select("*", total.cast("double").alias("total"), match.alias("match"))
 
 
@@ -226,11 +236,20 @@ def select_representatives(edges: DataFrame, max_rounds: int = 200) -> DataFrame
     raise RuntimeError(f"representative selection did not finish in {max_rounds} rounds")
 
 
-def representative_map(edges: DataFrame, chosen: DataFrame) -> DataFrame:
+def representative_map(edges: DataFrame, chosen: DataFrame, compat: bool = False) -> DataFrame:
     """Each triple with an edge mapped to itself (representative) or to its first
-    representative neighbour in priority order."""
+    representative neighbour in priority order.
+
+    ``compat`` maps a variant to every representative neighbour instead (one
+    row each), as the original rewrite did, so a variant next to two
+    representatives has its rows emitted twice by ``canonicalize``.
+    """
     reps = chosen.filter("is_representative").select(F.col("v").alias("w"))
-    first_rep = edges.join(reps, "w", "left_semi").groupBy("v").agg(F.min("w").alias("rep"))
+    rep_edges = edges.join(reps, "w", "left_semi")
+    if compat:
+        first_rep = rep_edges.select("v", F.col("w").alias("rep"))
+    else:
+        first_rep = rep_edges.groupBy("v").agg(F.min("w").alias("rep"))
     out = chosen.join(first_rep, "v", "left").select(
         "v", "is_representative",
         F.when(F.col("is_representative"), F.col("v")).otherwise(F.col("rep")).alias("rep"),

@@ -108,15 +108,19 @@ def _solve(m: Moments, xs: Sequence[str], y: str) -> tuple[np.ndarray, float]:
     return beta, float(max(var_res, 0.0))
 
 
-def adjusted(r2: float | None, n: int, k: int) -> float | None:
-    """R2 penalised by the number of predictors: R2 - (1 - R2) k / (n - k - 1)."""
-    if r2 is None or n - k - 1 <= 0:
+def adjusted(r2: float | None, n: int, k: int, compat: bool = False) -> float | None:
+    """R2 penalised by the number of predictors: R2 - (1 - R2) k / (n - k - 1).
+
+    ``compat`` uses the original denominator n - k + 1.
+    """
+    denominator = n - k + 1 if compat else n - k - 1
+    if r2 is None or denominator <= 0:
         return None
-    return r2 - (1 - r2) * k / (n - k - 1)
+    return r2 - (1 - r2) * k / denominator
 
 
-def fit(m: Moments, xs: Sequence[str], y: str) -> FittedModel:
-    """Least squares with intercept of ``y`` on ``xs``."""
+def fit(m: Moments, xs: Sequence[str], y: str, compat: bool = False) -> FittedModel:
+    """Least squares with intercept of ``y`` on ``xs`` (``compat``: see ``adjusted``)."""
     beta, var_res = _solve(m, xs, y)
     ix = [m.index(x) for x in xs]
     iy = m.index(y)
@@ -124,7 +128,7 @@ def fit(m: Moments, xs: Sequence[str], y: str) -> FittedModel:
     vy = m.cov[iy, iy]
     r2 = None if not vy > 0 else float(1 - var_res / vy)
     return FittedModel(tuple(xs), y, intercept, tuple(float(b) for b in beta), r2,
-                       adjusted(r2, m.n, len(xs)), m.n)
+                       adjusted(r2, m.n, len(xs), compat), m.n)
 
 
 def r2_on(m: Moments, model: FittedModel) -> float | None:
@@ -156,17 +160,45 @@ def best_subset(m: Moments, xs: Sequence[str], y: str, size: int) -> FittedModel
     return min(models, key=lambda mod: _rank_key(mod, xs))
 
 
-def backward_path(m: Moments, xs: Sequence[str], y: str) -> list[FittedModel]:
+def backward_path(m: Moments, xs: Sequence[str], y: str, compat: bool = False) -> list[FittedModel]:
     """Models of size K down to 1, each dropping the predictor whose removal keeps
-    the highest R2 (ties: the remaining set with the smallest index tuple)."""
+    the highest R2 (ties: the remaining set with the smallest index tuple).
+
+    ``compat`` leaves the full model of size K off the path and uses the
+    original adjusted R2, as the original search did.
+    """
     current = list(xs)
-    path = [fit(m, current, y)]
+    path = [fit(m, current, y, compat)]
     while len(current) > 1:
-        candidates = [fit(m, [x for x in current if x != drop], y) for drop in current]
+        candidates = [fit(m, [x for x in current if x != drop], y, compat) for drop in current]
         best = min(candidates, key=lambda mod: _rank_key(mod, xs))
         path.append(best)
         current = list(best.predictors)
-    return path
+    return path[1:] if compat else path
+
+
+def select_by_adjusted(train: Moments, test: Moments | None, xs: Sequence[str], y: str,
+                       compat: bool = False) -> tuple[FittedModel, float | None]:
+    """The elimination-path model with the highest adjusted R2, and its test R2.
+
+    Ties go to the smaller model. Test R2 applies the training coefficients to
+    the test rows (1 - SSE/SST); ``compat`` refits the chosen predictors on the
+    test rows instead, and searches the path without the full model.
+    """
+    path = backward_path(train, xs, y, compat)
+    if not path:
+        raise ValueError("the elimination path is empty: at least two predictors are needed")
+
+    def key(model: FittedModel):
+        adj = float("-inf") if model.adj_r2 is None else round(model.adj_r2, COMPARE_PLACES)
+        return (-adj, len(model.predictors))
+
+    best = min(path, key=key)
+    if test is None:
+        return best, None
+    if compat:
+        return best, fit(test, best.predictors, y, compat).r2
+    return best, r2_on(test, best)
 
 
 def fitted_value(model: FittedModel) -> Column:

@@ -170,9 +170,16 @@ def summarize_representatives(rows: DataFrame, reps: DataFrame) -> DataFrame:
     )
 
 
-def clean_tables(canonical: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(restaurants, inspection facts) from canonical rows."""
-    return canonical.select(*RESTAURANT_COLUMNS).distinct(), canonical.select(*FACT_COLUMNS)
+def clean_tables(canonical: DataFrame, compat: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(restaurants, inspection facts) from canonical rows.
+
+    Restaurants are distinct; ``compat`` keeps one restaurant row per
+    inspection row, as the original load did.
+    """
+    restaurants = canonical.select(*RESTAURANT_COLUMNS)
+    if not compat:
+        restaurants = restaurants.distinct()
+    return restaurants, canonical.select(*FACT_COLUMNS)
 
 
 def clean_inspection_export(spark: SparkSession, export_path: str, sep: str = "|") -> DataFrame:

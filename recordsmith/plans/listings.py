@@ -148,20 +148,25 @@ def price_columns(payload: Column) -> dict[str, Column]:
     return out
 
 
-def _feature_value(item: Column) -> Column:
-    """Field index (1-based, in rule order) and value of one feature line."""
+def _feature_value(item: Column, compat: bool = False) -> Column:
+    """Field index (1-based, in rule order) and value of one feature line.
+
+    ``compat`` reads numbers as originally written: the first run of digits,
+    so "1,200" gives 1, and a numeric building age gives NULL (only
+    "A estrenar", which gives 0, is read).
+    """
     code = None
     for i, (keyword, _) in enumerate(FEATURE_RULES, start=1):
         cond = item.contains(keyword)
         code = F.when(cond, F.lit(i)) if code is None else code.when(cond, F.lit(i))
     # first number starting a word; commas separate thousands
-    number = F.regexp_replace(
-        F.regexp_extract(item, r"\b([0-9]+(?:,[0-9]{3})*)", 1), ",", ""
-    ).try_cast("bigint")
+    digits = r"\b([0-9]+)" if compat else r"\b([0-9]+(?:,[0-9]{3})*)"
+    number = F.regexp_replace(F.regexp_extract(item, digits, 1), ",", "").try_cast("bigint")
     age_index = LISTING_RULE_INDEX["building_age"]
     fee_index = LISTING_RULE_INDEX["maintenance_cost"]
     fee = F.regexp_replace(F.try_element_at(_words(item), F.lit(2)), ",", "").try_cast("bigint")
-    age = F.coalesce(number, F.when(item.contains(NEW_BUILDING_TEXT), F.lit(0).cast("bigint")))
+    new_building = F.when(item.contains(NEW_BUILDING_TEXT), F.lit(0).cast("bigint"))
+    age = new_building if compat else F.coalesce(number, new_building)
     value = F.when(code == fee_index, fee).when(code == age_index, age).otherwise(number)
     return F.struct(code.alias("k"), value.alias("v"))
 
@@ -174,9 +179,11 @@ def _is_field(index: int):
     return lambda c: c["k"] == index
 
 
-def feature_columns(items: Column) -> dict[str, Column]:
+def feature_columns(items: Column, compat: bool = False) -> dict[str, Column]:
     """One column per feature field; the last line classified to a field wins."""
-    classified = F.transform(F.coalesce(items, F.array().cast("array<string>")), _feature_value)
+    classified = F.transform(
+        F.coalesce(items, F.array().cast("array<string>")), lambda item: _feature_value(item, compat)
+    )
     out = {}
     for _, name in FEATURE_RULES:
         idx = LISTING_RULE_INDEX[name]

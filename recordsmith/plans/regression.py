@@ -26,7 +26,7 @@ from recordsmith.operators.regression import (
     fitted_value,
     model_row,
     moments_by,
-    r2_on,
+    select_by_adjusted,
     short_decimal,
 )
 from recordsmith.sources.tables import read_table
@@ -149,14 +149,7 @@ def backward_elimination_path(spark: SparkSession, base: str) -> DataFrame:
 def select_model(spark: SparkSession, base: str) -> DataFrame:
     """Highest adjusted R2 on the elimination path, with its R2 on the test rows."""
     train, test = split_moments(_data(spark, base))
-    path = backward_path(train, PREDICTORS, TARGET)
-
-    def key(m: FittedModel):
-        adj = float("-inf") if m.adj_r2 is None else round(m.adj_r2, 12)
-        return (-adj, len(m.predictors))
-
-    best = min(path, key=key)
-    test_r2 = None if test is None else r2_on(test, best)
+    best, test_r2 = select_by_adjusted(train, test, PREDICTORS, TARGET)
     return spark.createDataFrame(
         [(len(best.predictors), *model_row(best), test_r2)],
         f"size int, {MODEL_SCHEMA}, test_r2 double",
