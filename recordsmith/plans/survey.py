@@ -11,6 +11,8 @@ count as later than any text date.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,14 @@ from recordsmith.operators.reshape import (
     stack_all,
     stack_distinct,
 )
-from recordsmith.sources.tables import current_version_path, publish_table, read_table
+from recordsmith.session import cut_lineage
+from recordsmith.sources.tables import (
+    commit_versions,
+    current_version_path,
+    publish_table,
+    read_table,
+    write_version,
+)
 
 # Shared pre-wave layout, in order.
 PRE_WAVE_LAYOUT = [
@@ -392,20 +401,82 @@ def merge_post_batch(stored: DataFrame | None, latest_pre: DataFrame, post_batch
     return kept.unionByName(fresh)
 
 
+def _key_match(left: DataFrame, right: DataFrame):
+    cond = None
+    for c in POST_BATCH_KEY:
+        one = left[c].eqNullSafe(right[f"_k_{c}"])
+        cond = one if cond is None else cond & one
+    return cond
+
+
+def _panel_parts(spark: SparkSession, name: str) -> list[str]:
+    path = current_version_path(spark, f"{name}_parts")
+    if path is None:
+        return []
+    return [r["part"] for r in spark.read.parquet(path).orderBy("seq").collect()]
+
+
+def stored_panel(spark: SparkSession, name: str) -> DataFrame:
+    """The kept panel ``name``: the union of its parts."""
+    parts = [spark.read.parquet(current_version_path(spark, f"{name}_rows_{p}"))
+             for p in _panel_parts(spark, name)]
+    if not parts:
+        raise LookupError(f"panel {name!r} has no rows yet")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def upsert_post_batch(latest_pre: DataFrame, post_batch: DataFrame, name: str) -> None:
+    """Merge one batch of post-wave rows into the kept panel ``name``.
+
+    The panel is stored in parts, one per merged batch, each with its set of
+    (personid_post, year_post) keys. The batch's panel rows become a new part;
+    an earlier part is rewritten only when it holds a key of the batch (its
+    rows of those keys are dropped), and a part left empty leaves the panel.
+    Everything written is committed at once, so a stop leaves the panel as of
+    the last completed merge, and merging a batch twice gives the same panel.
+    """
+    spark = latest_pre.sparkSession
+    keys = cut_lineage(post_batch.select(*[F.col(c).alias(f"_k_{c}") for c in POST_BATCH_KEY]).distinct())
+    written = {}
+    parts = []
+    for p in _panel_parts(spark, name):
+        part_keys = spark.read.parquet(current_version_path(spark, f"{name}_keys_{p}"))
+        hit = _key_match(part_keys, keys)
+        if part_keys.join(keys, hit, "left_semi").isEmpty():
+            parts.append(p)
+            continue
+        left_keys = part_keys.join(keys, hit, "left_anti")
+        if left_keys.isEmpty():
+            continue
+        rows = spark.read.parquet(current_version_path(spark, f"{name}_rows_{p}"))
+        written[f"{name}_rows_{p}"] = write_version(
+            rows.join(keys, _key_match(rows, keys), "left_anti"), f"{name}_rows_{p}"
+        )
+        written[f"{name}_keys_{p}"] = write_version(left_keys, f"{name}_keys_{p}")
+        parts.append(p)
+    new = uuid.uuid4().hex[:12]
+    written[f"{name}_rows_{new}"] = write_version(panel_from(latest_pre, post_batch), f"{name}_rows_{new}")
+    written[f"{name}_keys_{new}"] = write_version(
+        keys.select(*[F.col(f"_k_{c}").alias(c) for c in POST_BATCH_KEY]), f"{name}_keys_{new}"
+    )
+    registry = spark.createDataFrame(list(enumerate([*parts, new])), "seq int, part string")
+    written[f"{name}_parts"] = write_version(registry, f"{name}_parts")
+    commit_versions(spark, written)
+
+
 def upsert_post_batches(latest_pre: DataFrame, batches, name: str = "switcher_panel_upserted") -> DataFrame:
-    """Merge each post-wave batch in turn into the stored panel ``name``; return it.
+    """Merge each post-wave batch in turn into the kept panel ``name``; return it.
 
-    Each merge publishes a new version of the stored table, so a stop between
-    batches leaves the table as of the last completed merge, and rerunning a
-    batch after a stop gives the same table.
+    All rows of one (personid_post, year_post) pair must arrive in the same
+    batch. See ``upsert_post_batch``.
     """
     spark = latest_pre.sparkSession
     for batch in batches:
-        path = current_version_path(spark, name)
-        stored = spark.read.parquet(path) if path else None
-        publish_table(merge_post_batch(stored, latest_pre, batch), name)
-    path = current_version_path(spark, name)
-    return spark.read.parquet(path)
+        upsert_post_batch(latest_pre, batch, name)
+    return stored_panel(spark, name)
 
 
 def summarize_panel(panel: DataFrame) -> DataFrame:

@@ -104,3 +104,23 @@ def test_merge_stream_compacts_mid_run_and_reads_pending_deltas(spark, small, tm
     merged = current_merged(spark, name, listings.latest_fetches)
     want = listings.latest_fetches(pages.unionByName(extra))
     assert rows_of_spark(merged) == rows_of_spark(want)
+
+
+def test_disjoint_post_batches_leave_earlier_parts_unwritten(spark, small):
+    from recordsmith.sources.tables import current_version_path
+
+    latest_pre = survey.latest_pre_interviews(spark, small)
+    post = survey.build_post_survey_waves(spark, small)
+    tagged = post.withColumn("_b", F.pmod(F.xxhash64("personid_post", "year_post"), F.lit(2)))
+    first, second = [tagged.filter(F.col("_b") == b).drop("_b") for b in (0, 1)]
+    name = f"t_{uuid.uuid4().hex}"
+    survey.upsert_post_batch(latest_pre, first, name)
+    (part,) = survey._panel_parts(spark, name)
+    before = current_version_path(spark, f"{name}_rows_{part}")
+    survey.upsert_post_batch(latest_pre, second, name)
+    assert current_version_path(spark, f"{name}_rows_{part}") == before
+    assert len(survey._panel_parts(spark, name)) == 2
+    survey.upsert_post_batch(latest_pre, first, name)
+    assert len(survey._panel_parts(spark, name)) == 2
+    assert rows_of_spark(survey.stored_panel(spark, name)) == rows_of_spark(
+        survey.build_switcher_panel(spark, small))
