@@ -194,7 +194,7 @@ def match_lists(edges: DataFrame) -> DataFrame:
     )
 
 
-def select_representatives(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def select_representatives(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Greedy independent set in priority order (smallest triple first), in rounds.
 
     Sequentially, a triple becomes a representative unless a neighbour already
@@ -202,6 +202,8 @@ def select_representatives(edges: DataFrame, max_rounds: int = 200) -> DataFrame
     its live neighbours is a representative; those and their neighbours leave
     the graph; repeat. Each round is a few joins over the live part of the
     graph and its state is checkpointed, so the plan does not grow with rounds.
+    Groups of spelling variants are small and dense, so a few rounds suffice;
+    a long chain of matches in priority order needs about half its length.
     Returns (v, is_representative) for every triple with an edge.
     """
     edges = cut_lineage(edges.select("v", "w"))
