@@ -227,3 +227,30 @@ def test_lsh_matches_are_a_near_complete_subset_of_all_matches(spark, small):
     full = linkage.restaurant_matches(spark, small)
     assert lsh.exceptAll(full).count() == 0
     assert lsh.count() >= 0.95 * full.count()
+
+
+def test_scores_are_symmetric_and_bounded_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from recordsmith.functions.similarity import token_set_score, token_sort_score
+
+    words = st.text(alphabet="abcé 1_.-", max_size=25)
+    pairs = []
+
+    @settings(max_examples=150, deadline=None, database=None)
+    @given(st.one_of(st.none(), words), st.one_of(st.none(), words))
+    def collect(a, b):
+        pairs.append((a, b))
+
+    collect()
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = df.select(
+        "a", "b",
+        token_set_score("a", "b").alias("s_ab"), token_set_score("b", "a").alias("s_ba"),
+        token_sort_score("a", "b").alias("t_ab"), token_sort_score("b", "a").alias("t_ba"),
+    ).collect()
+    for r in got:
+        assert r.s_ab == r.s_ba and r.t_ab == r.t_ba
+        assert 0 <= r.s_ab <= 100 and 0 <= r.t_ab <= 100
+        assert r.s_ab == plain_set(r.a, r.b) and r.t_ab == plain_sort(r.a, r.b)

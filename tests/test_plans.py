@@ -43,3 +43,4 @@ def test_results_do_not_depend_on_partition_count(spark, small):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(repr, a)) == sorted(map(repr, b))
     assert sorted(map(repr, pa)) == sorted(map(repr, pb))
+
