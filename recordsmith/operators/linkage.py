@@ -91,7 +91,8 @@ def pairs_within(groups: DataFrame, keys: Sequence[str], salt_chunk: int = PAIRS
     return left.join(right, [*keys, "_salt"]).filter(F.col("l") < F.col("r")).drop("_salt")
 
 
-def _flatten_pair(pairs: DataFrame, key: str) -> DataFrame:
+def flatten_pairs(pairs: DataFrame, key: str) -> DataFrame:
+    """Pair structs ``l`` and ``r`` as the six name/address/phone columns of a pair row."""
     return pairs.select(
         key, "band",
         F.col("l.business_name").alias("name_left"),
@@ -106,7 +107,7 @@ def _flatten_pair(pairs: DataFrame, key: str) -> DataFrame:
 def candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
                     salt_chunk: int = PAIRS_SALT_CHUNK) -> DataFrame:
     """Each unordered pair of different entities in one block, smaller triple on the left."""
-    return _flatten_pair(pairs_within(blocks, [key, "band"], salt_chunk), key)
+    return flatten_pairs(pairs_within(blocks, [key, "band"], salt_chunk), key)
 
 
 def lsh_candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
@@ -126,7 +127,7 @@ def lsh_candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
     keyed = cut_lineage(with_band_keys(blocks, name, [key, "band", *TRIPLE], shingle, bands, rows))
     keyed = keyed.withColumnsRenamed({"lsh_band": "_lsh_band", "bucket": "_bucket"})
     pairs = pairs_within(keyed, [key, "band", "_lsh_band", "_bucket"])
-    return _flatten_pair(pairs, key).distinct()
+    return flatten_pairs(pairs, key).distinct()
 
 
 def field_scores(pairs: DataFrame) -> DataFrame:
