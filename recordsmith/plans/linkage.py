@@ -182,7 +182,8 @@ def clean_tables(canonical: DataFrame, compat: bool = False) -> tuple[DataFrame,
     return restaurants, canonical.select(*FACT_COLUMNS)
 
 
-def clean_inspection_export(spark: SparkSession, export_path: str, sep: str = "|") -> DataFrame:
+def clean_inspection_export(spark: SparkSession, export_path: str, sep: str = "|",
+                            candidates: str = "all") -> DataFrame:
     """The whole cleaning job over a delimited raw export.
 
     Loads the export with the declared schema, resolves spellings, publishes the
@@ -190,10 +191,11 @@ def clean_inspection_export(spark: SparkSession, export_path: str, sep: str = "|
     tables (each replacing its earlier version only once fully written, so a
     rerun after a stop leaves the same tables), publishes a one-row report of
     raw rows, matched pairs and rewritten rows, and returns the canonical rows
-    (one per raw row).
+    (one per raw row). ``candidates="lsh"`` scores only the pairs MinHash LSH
+    finds likely similar, for blocks too large to compare fully.
     """
     raw = read_delimited(spark, export_path, INSPECTION_SCHEMA, sep=sep)
-    _, reps, edges = resolve(raw)
+    _, reps, edges = resolve(raw, candidates)
     reps = publish_table(reps, "restaurant_representatives")
     flagged = publish_table(canonicalize(raw, reps, flag="_rewritten"), "canonical_inspections")
     canonical = flagged.drop("_rewritten")
