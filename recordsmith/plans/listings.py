@@ -94,11 +94,11 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     """The latest fetch of each URL (ties: greater HTML in byte order, NULL smallest).
 
     An aggregation, combined map-side, so a URL fetched very often costs no
-    more than any other.
+    more than any other. One struct is both the ordering and the value, so
+    each buffer holds one copy of the HTML, and a full tie goes to the greater
+    status, whatever the order rows arrive in.
     """
-    latest = pages.groupBy("url").agg(
-        F.max_by(F.struct("status", "html", "fetched_at"), F.struct("fetched_at", "html")).alias("t")
-    )
+    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "html", "status")).alias("t"))
     return latest.select("url", "t.status", "t.html", "t.fetched_at")
 
 
