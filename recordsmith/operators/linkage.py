@@ -148,7 +148,7 @@ def weighted_scores(scored: DataFrame, weights=MATCH_WEIGHTS, threshold=MATCH_TH
     When both phones are NULL the phone weight is dropped and the rest rescaled.
     A total of 100 matches, since the two spellings of a pair always differ.
 
-    ``compat`` reproduces the original scoring literally: with both phones
+    ``compat`` reproduces the legacy scoring: with both phones
     NULL the weighted sum is divided by 90 instead of 0.9 (so such pairs never
     match), and a total of exactly 100 does not match.
     """
@@ -158,7 +158,7 @@ def weighted_scores(scored: DataFrame, weights=MATCH_WEIGHTS, threshold=MATCH_TH
     partial = wn * F.col("name_score") + wa * F.col("address_score")
     whole = wn + wa + wp
     # Divisor of the partial sum when both phones are NULL: rescaled to the
-    # remaining weight, or (compat) that weight times 100, as originally written.
+    # remaining weight, or (compat) that weight times 100, as the legacy scoring did.
     rest = (wn + wa) * (100 if compat else 1)
     total = F.when(both_null, partial / F.lit(rest)).otherwise(full / F.lit(whole))
     match = F.when(both_null, partial > threshold * rest).otherwise(full > threshold * whole)
@@ -244,7 +244,7 @@ def representative_map(edges: DataFrame, chosen: DataFrame, compat: bool = False
     representative neighbour in priority order.
 
     ``compat`` maps a variant to every representative neighbour instead (one
-    row each), as the original rewrite did, so a variant next to two
+    row each), as the legacy rewrite did, so a variant next to two
     representatives has its rows emitted twice by ``canonicalize``.
     """
     reps = chosen.filter("is_representative").select(F.col("v").alias("w"))

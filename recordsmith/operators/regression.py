@@ -111,7 +111,7 @@ def _solve(m: Moments, xs: Sequence[str], y: str) -> tuple[np.ndarray, float]:
 def adjusted(r2: float | None, n: int, k: int, compat: bool = False) -> float | None:
     """R2 penalised by the number of predictors: R2 - (1 - R2) k / (n - k - 1).
 
-    ``compat`` uses the original denominator n - k + 1.
+    ``compat`` uses the legacy denominator n - k + 1.
     """
     denominator = n - k + 1 if compat else n - k - 1
     if r2 is None or denominator <= 0:
@@ -165,7 +165,7 @@ def backward_path(m: Moments, xs: Sequence[str], y: str, compat: bool = False) -
     the highest R2 (ties: the remaining set with the smallest index tuple).
 
     ``compat`` leaves the full model of size K off the path and uses the
-    original adjusted R2, as the original search did.
+    legacy adjusted R2, as the legacy search did.
     """
     current = list(xs)
     path = [fit(m, current, y, compat)]

@@ -174,7 +174,7 @@ def clean_tables(canonical: DataFrame, compat: bool = False) -> tuple[DataFrame,
     """(restaurants, inspection facts) from canonical rows.
 
     Restaurants are distinct; ``compat`` keeps one restaurant row per
-    inspection row, as the original load did.
+    inspection row, as the legacy load did.
     """
     restaurants = canonical.select(*RESTAURANT_COLUMNS)
     if not compat:

@@ -151,7 +151,7 @@ def price_columns(payload: Column) -> dict[str, Column]:
 def _feature_value(item: Column, compat: bool = False) -> Column:
     """Field index (1-based, in rule order) and value of one feature line.
 
-    ``compat`` reads numbers as originally written: the first run of digits,
+    ``compat`` reads numbers the legacy way: the first run of digits,
     so "1,200" gives 1, and a numeric building age gives NULL (only
     "A estrenar", which gives 0, is read).
     """

@@ -1,4 +1,4 @@
-"""Fixed behaviour by default, and the literal original behaviour with ``compat``."""
+"""Fixed behaviour by default, and the legacy behaviour with ``compat``."""
 
 import pytest
 from pyspark.sql import functions as F
