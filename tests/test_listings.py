@@ -238,3 +238,20 @@ def test_search_page_coverage_finds_unfetched_next_pages(spark):
     )
     got = {(r.page, r.fetches, r.last_status) for r in search_pages_of(pages).collect()}
     assert got == {(1, 1, 200), (2, 2, 200), (3, 0, None)}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_search_page_coverage_lists_every_fetched_index_page(spark, request, which):
+    base = request.getfixturevalue(which)
+    pages = spark.read.parquet(os.path.join(base, "fetched_pages.parquet"))
+    got = listings.search_page_coverage(spark, base).collect()
+    urls = {r.url for r in got}
+    fetched_index = {r.url for r in pages.filter(F.col("url").rlike(listings.INDEX_URL_PATTERN)).collect()}
+    assert fetched_index <= urls
+    by_search = {}
+    for r in got:
+        by_search.setdefault((r.building_type, r.transaction_type), []).append(r.page)
+    for found in by_search.values():
+        assert sorted(found) == list(range(1, len(found) + 1))
+    for r in got:
+        assert (r.fetches > 0) == (r.url in fetched_index)
