@@ -1,0 +1,35 @@
+"""Connected components of a graph that is stored as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from recordsmith.session import cut_lineage
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root`` (the smallest node of its component) for every node that is not a root.
+
+    ``edges`` has ``a`` and ``b`` of one orderable type. Every round hangs the
+    neighbours of a node below the smallest of them, first the larger ones, then
+    the smaller ones, until all edges lead to roots. The number of rounds grows
+    with the logarithm of a component's width. Smallest neighbours are
+    aggregated before they move, so a node may have any number of neighbours.
+    """
+    pairs = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = cut_lineage(pairs)
+    before = None
+    while True:
+        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
+        kept = pairs.join(least, "a").select("a", F.col("low").alias("b")).filter("a <> b")
+        pairs = larger.union(kept).distinct()
+        lowest = pairs.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = pairs.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
+        pairs = cut_lineage(smaller.union(lowest.select("a", F.col("low").alias("b"))).distinct())
+        state = pairs.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if state == before:
+            return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before = state
