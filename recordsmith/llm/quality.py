@@ -218,12 +218,13 @@ def keep_good(docs: DataFrame, model: QualityModel | None, key: str = "doc_id",
     """The rows of ``docs``, with all their columns, that ``score_quality`` keeps."""
     if model is None:
         return docs
+    columns = docs.columns
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [model.judge(a[None], b[None])[2][0] >= 0.5 for _, a, b in _features_of(batch)]
-            rows = pa.RecordBatch.from_arrays(batch.columns[3:], names=docs.columns)
+            rows = pa.RecordBatch.from_arrays(batch.columns[3:], names=columns)
             yield rows.filter(pa.array(kept, pa.bool_()))
 
     view = [docs[key].alias("key"), docs[text].cast("string").alias("text"), F.array(*[docs[n].cast("string") for n in names]).alias("names")]
-    return docs.select(*view, *[docs[c].alias(f"column{i}") for i, c in enumerate(docs.columns)]).mapInArrow(judge, docs.schema)
+    return docs.select(*view, *[docs[c].alias(f"column{i}") for i, c in enumerate(columns)]).mapInArrow(judge, docs.schema)
