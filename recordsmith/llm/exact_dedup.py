@@ -14,15 +14,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordsmith.llm.small import broadcast_if_small
 from recordsmith.llm.text import lower_ascii
-from recordsmith.session import workspace_dir
+from recordsmith.session import cut_lineage, workspace_dir
 
 SALTS = 64
+BROADCAST_DIGESTS = 200_000  # of 32 bytes and a key
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # many small stores would each reserve megabytes
 }
 
 
@@ -76,7 +79,7 @@ def find_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     # Full bytes: within one digest the least and the greatest text must be the same.
     spread = (
-        hashed.join(repeated.select("digest"), "digest")
+        hashed.join(broadcast_if_small(repeated.select("digest"), BROADCAST_DIGESTS), "digest")
         .groupBy("digest", F.pmod(F.xxhash64("key"), F.lit(SALTS)).alias("salt"))
         .agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
         .groupBy("digest").agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
@@ -102,11 +105,18 @@ def find_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``find_exact_duplicates`` keeps, with all their columns."""
-    kept = find_exact_duplicates(docs, key, text).filter("kept").select(F.col(key).alias("kept_key"), F.col("text_sha256").alias("kept_sha"))
+    found = cut_lineage(find_exact_duplicates(docs, key, text).select(F.col(key).alias("of"), F.col("text_sha256").alias("its_sha"), "kept"))
+    copies = cut_lineage(found.filter("not kept").select("of", "its_sha").distinct())
     whole = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[key].alias("key"),
         F.sha2(lower_ascii(F.coalesce(docs[text].cast("string"), F.lit(""))), 256).alias("sha"),
     )
-    found = whole.join(kept, F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("sha") == F.col("kept_sha")), "left_semi")
-    once = F.row_number().over(Window.partitionBy("key", "sha").orderBy("key"))  # a row that repeats whole
-    return found.withColumn("nth", once).filter("nth = 1").select("doc.*")
+    same = F.col("key").eqNullSafe(F.col("of")) & (F.col("sha") == F.col("its_sha"))
+    single = whole.join(broadcast_if_small(copies, BROADCAST_DIGESTS), same, "left_anti").select("doc.*")
+    # A row to keep that repeats whole is among the copies, too: one of it stays.
+    again = cut_lineage(found.filter("kept").join(copies.withColumnsRenamed({"of": "key", "its_sha": "sha"}),
+                                                 F.col("key").eqNullSafe(F.col("of")) & (F.col("sha") == F.col("its_sha"))).select("of", "its_sha"))
+    if again.isEmpty():
+        return single
+    once = F.row_number().over(Window.partitionBy("key", "sha").orderBy("key"))
+    return single.unionByName(whole.join(again, same, "left_semi").withColumn("nth", once).filter("nth = 1").select("doc.*"))
