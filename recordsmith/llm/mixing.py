@@ -18,7 +18,7 @@ from recordsmith.llm.small import broadcast_if_small
 from recordsmith.llm.text import word_count
 from recordsmith.session import cut_lineage
 
-BITS = 16  # of the hash, at each of two levels
+BITS = 10  # of the hash, at each of two levels; a threshold is exact to a millionth of a source
 PASSES = 4
 CLOSE = 0.01  # of the target; a smaller rest is left
 
