@@ -17,13 +17,14 @@ Arrow-batched pandas UDF. The walk returns, per page:
   11 characters; ``location_address``: the first ``div`` of class
   ``card location`` less its first 9 characters; NULL when absent.
 
-Cleaning deletes tabs and line breaks, then trims white space. Element text
+Cleaning deletes tabs, carriage returns and line breaks, then trims white space. Element text
 includes the text of nested elements.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -38,6 +39,7 @@ PAGE_PARTS_SCHEMA = StructType([
     StructField("location_address", StringType()),
 ])
 
+_NOT_BLANK = re.compile(r"\S")
 PAYLOAD_MARKER = 'dataLayer.push({"'
 FEATURES_CLASS = "card aviso-datos"
 DESCRIPTION_CLASS = "span8"
@@ -61,8 +63,11 @@ def _has_class(attrs: dict, wanted: str) -> bool:
     return wanted in value.split()
 
 
+_BREAKS = str.maketrans("", "", "\t\r\n")
+
+
 def clean_text(text: str) -> str:
-    return text.replace("\t", "").replace("\n", "").strip()
+    return text.translate(_BREAKS).strip()
 
 
 class _PageWalker(HTMLParser):
@@ -128,7 +133,9 @@ class _PageWalker(HTMLParser):
                 self._location_done = True
                 buffers.append([lambda text: setattr(self, "location", text)])
         elif tag == "li" and self._in_features:
-            buffers.append([lambda text: self.items.append(clean_text(text))])
+            slot = len(self.items)  # an outer item comes before those nested in it
+            self.items.append("")
+            buffers.append([lambda text, s=slot: self.items.__setitem__(s, clean_text(text))])
         elif tag == "script" and attrs_d.get("type") == "text/javascript":
             buffers.append([self.scripts.append])
         self._push(tag, buffers)
@@ -142,6 +149,10 @@ class _PageWalker(HTMLParser):
         if i >= 0:
             self._pop_to(i)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...>`` up to its end, as browsers do."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data):
         for buf in self._open:
             buf.append(data)
@@ -161,18 +172,26 @@ def payload_json(scripts: list[str]) -> str | None:
         return None
     start = chosen.find(PAYLOAD_MARKER) + len("dataLayer.push(")
     try:
-        obj, _ = json.JSONDecoder().raw_decode(chosen, start)
-    except ValueError:
-        return None
-    if not isinstance(obj, dict):
+        fields = json.dumps(_source_values(chosen, start), ensure_ascii=False)
+    except (ValueError, RecursionError):
         return None
-    out = {}
-    for k, v in obj.items():
-        if v is None or isinstance(v, str):
-            out[k] = v
-        else:
-            out[k] = json.dumps(v, ensure_ascii=False, separators=(",", ":"))
-    return json.dumps(out, ensure_ascii=False)
+    return fields.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _source_values(text: str, start: int) -> dict[str, str]:
+    """Fields of the JSON object at ``start``: strings decoded, other values as written."""
+    decoder = json.JSONDecoder()
+    _, end = decoder.raw_decode(text, start)
+    fields, at = {}, _NOT_BLANK.search(text, start + 1).start()
+    while at < end - 1:
+        key, at = decoder.raw_decode(text, at)
+        at = _NOT_BLANK.search(text, text.index(":", at) + 1).start()
+        value, after = decoder.raw_decode(text, at)
+        fields[key] = value if isinstance(value, str) else text[at:after]
+        at = _NOT_BLANK.search(text, after).start()
+        if text[at] == ",":
+            at = _NOT_BLANK.search(text, at + 1).start()
+    return fields
 
 
 def page_parts_of(html: str | None) -> dict | None:

@@ -195,7 +195,7 @@ def match_lists(edges: DataFrame) -> DataFrame:
     )
 
 
-def select_representatives(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def select_representatives(edges: DataFrame) -> DataFrame:
     """Greedy independent set in priority order (smallest triple first), in rounds.
 
     Sequentially, a triple becomes a representative unless a neighbour already
@@ -210,10 +210,10 @@ def select_representatives(edges: DataFrame, max_rounds: int = 1000) -> DataFram
     edges = cut_lineage(edges.select("v", "w"))
     state = cut_lineage(edges.select("v").distinct().withColumn("status", F.lit(0)))
     # status: 0 live, 1 representative, 2 variant
-    for _ in range(max_rounds):
+    while True:  # each round settles at least the smallest live triple
         live = state.filter(F.col("status") == 0).select("v")
-        live_edges = edges.join(live, "v", "left_semi").join(
-            live.select(F.col("v").alias("w")), "w", "left_semi"
+        edges = live_edges = cut_lineage(
+            edges.join(live, "v", "left_semi").join(live.select(F.col("v").alias("w")), "w", "left_semi")
         )
         smallest = live_edges.groupBy("v").agg(F.min("w").alias("_min_w"))
         chosen = (
@@ -236,7 +236,6 @@ def select_representatives(edges: DataFrame, max_rounds: int = 1000) -> DataFram
         )
         if state.filter(F.col("status") == 0).limit(1).count() == 0:
             return state.select("v", (F.col("status") == 1).alias("is_representative"))
-    raise RuntimeError(f"representative selection did not finish in {max_rounds} rounds")
 
 
 def representative_map(edges: DataFrame, chosen: DataFrame, compat: bool = False) -> DataFrame:

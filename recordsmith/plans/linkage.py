@@ -47,7 +47,6 @@ FACT_COLUMNS = [
 # Target number of candidate pairs scored per task, and the most tasks one
 # scoring stage is split into (beyond it, tasks simply get more pairs).
 PAIRS_PER_TASK = 50_000
-MAX_SCORING_PARTITIONS = 100_000
 
 
 # --- DataFrame-level steps --------------------------------------------------------------
@@ -78,11 +77,11 @@ def score_pairs(blocks: DataFrame, candidates: str = "all") -> DataFrame:
     parallel = spark.sparkContext.defaultParallelism
     if candidates == "lsh":
         pairs = cut_lineage(lsh_candidate_pairs(blocks, POSTAL))
-        parts = max(parallel, min(int(pairs.count() // PAIRS_PER_TASK) + 1, MAX_SCORING_PARTITIONS))
+        parts = max(parallel, int(pairs.count() // PAIRS_PER_TASK) + 1)
         return weighted_scores(field_scores(pairs.repartition(parts)))
     sizes = block_sizes(blocks, POSTAL)
     n_pairs = sizes.agg(F.sum(F.col("spellings") * (F.col("spellings") - 1) / 2)).first()[0] or 0
-    parts = max(parallel, min(int(n_pairs // PAIRS_PER_TASK) + 1, MAX_SCORING_PARTITIONS))
+    parts = max(parallel, int(n_pairs // PAIRS_PER_TASK) + 1)
     pairs = candidate_pairs(blocks, POSTAL).repartition(parts)
     return weighted_scores(field_scores(pairs))
 
@@ -108,7 +107,7 @@ def inspection_checks(rows: DataFrame) -> DataFrame:
     score = F.col("inspection_score")
     stamp = F.concat(F.lit("_"), F.date_format("inspection_date", "yyyyMMdd"))
     reason = (
-        F.when(F.col(POSTAL).isNull() | ~F.col(POSTAL).rlike(r"^[0-9]{5}$"), "bad_postal")
+        F.when(F.col(POSTAL).isNull() | ~F.col(POSTAL).rlike(r"^[0-9]{5}\z"), "bad_postal")
         .when(lat.isNull() | lon.isNull() | (lat == 0) | (lon == 0), "no_coordinates")
         .when(score.isNotNull() & ((score < 0) | (score > 100)), "bad_score")
         .when(

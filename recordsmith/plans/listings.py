@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordsmith.functions.html import page_parts
@@ -543,47 +543,43 @@ def paginate_urls(searches: DataFrame, n_pages: Column | int) -> DataFrame:
 
 
 def search_pages_of(pages: DataFrame) -> DataFrame:
-    """Every index page each search should have, with its fetches and latest status.
+    """Every index page that URLs or links show, with its fetches and latest status.
 
-    A search (site, building type, transaction type) is known from any fetched
-    index URL or any index link on a usable page; its page count is the highest
-    page number seen either way, so a next-page link that was never fetched
-    shows up as a page with no fetch.
+    Pages are those of fetched index URLs and of index links on usable pages, so
+    a linked page that was never fetched shows up with no fetch.
+    ``missing_before`` counts the pages between this one and the one before it
+    that nothing leads to.
     """
     links = links_of(ok_pages(pages))
     absolute = F.when(F.col("href").startswith("/"), F.concat(url_origin(F.col("url")), F.col("href")))
     seen = pages.select("url").unionByName(
         links.select(F.coalesce(absolute, F.col("href")).alias("url"))
     )
+    number = F.regexp_extract("url", INDEX_URL_PATTERN, 4)
     parts = seen.select(
         F.regexp_extract("url", INDEX_URL_PATTERN, 1).alias("origin"),
         F.regexp_extract("url", INDEX_URL_PATTERN, 2).alias("building_slug"),
         F.regexp_extract("url", INDEX_URL_PATTERN, 3).alias("transaction_slug"),
-        F.coalesce(
-            F.regexp_extract("url", INDEX_URL_PATTERN, 4).try_cast("int"), F.lit(1)
-        ).alias("page"),
-    ).filter(F.col("origin") != "")
+        F.when(number == "", 1).otherwise(number.try_cast("bigint")).alias("page"),
+        "url",
+    ).filter((F.col("origin") != "") & F.col("page").isNotNull()).distinct()
     building_of = {"casas": "house", "departamentos": "apartment"}
     transaction_of = {v: k for k, v in TRANSACTION_SLUGS.items()}
-    searches = parts.groupBy("origin", "building_slug", "transaction_slug").agg(
-        F.max("page").alias("n_pages")
-    ).select(
-        "origin", "n_pages",
-        _lookup(building_of, F.col("building_slug")).alias("building_type"),
-        _lookup(transaction_of, F.col("transaction_slug")).alias("transaction_type"),
-    )
-    expected = paginate_urls(search_urls(searches, "origin"), F.col("n_pages"))
+    in_search = Window.partitionBy("origin", "building_slug", "transaction_slug").orderBy("page", "url")
+    before = F.coalesce(F.lag("page").over(in_search), F.lit(0))
     fetched = pages.groupBy("url").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.max(F.struct("fetched_at", "status")).alias("_last"),
     )
-    return expected.join(fetched, "url", "left").select(
-        "url", "building_type", "transaction_type", F.col("page").cast("int"),
+    counted = parts.withColumn("missing_before", F.greatest(F.col("page") - before - 1, F.lit(0)))
+    return counted.join(fetched, "url", "left").select(
+        "url", _lookup(building_of, F.col("building_slug")).alias("building_type"),
+        _lookup(transaction_of, F.col("transaction_slug")).alias("transaction_type"), "page",
         F.coalesce(F.col("fetches"), F.lit(0)).cast("bigint").alias("fetches"),
-        F.col("_last.status").alias("last_status"),
+        F.col("_last.status").alias("last_status"), "missing_before",
     )
 
 
 def search_page_coverage(spark: SparkSession, base: str) -> DataFrame:
-    """Each search index page that should exist, fetched or not, with its fetch count and status."""
+    """Each search index page known from URLs or links, fetched or not, with the gap before it."""
     return search_pages_of(_pages(spark, base))

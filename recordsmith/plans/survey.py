@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.operators.joins import broadcast_if_small
 from recordsmith.operators.reshape import (
     conform_schema,
     keep_latest_rows,
@@ -127,8 +126,8 @@ def decode_answers(answers: DataFrame, questions: DataFrame, responses: DataFram
         "typecode", "questionid", F.col("response_id").alias("response"), "master_response"
     )
     return (
-        answers.join(broadcast_if_small(q), ["typecode", "questionid"], "left")
-        .join(broadcast_if_small(r), ["typecode", "questionid", "response"], "left")
+        answers.join(q, ["typecode", "questionid"], "left")
+        .join(r, ["typecode", "questionid", "response"], "left")
         .select(*answers.columns, "masterquestion", "master_response")
     )
 
@@ -517,13 +516,13 @@ def check_pre_answers(answers: DataFrame, questions: DataFrame, responses: DataF
         .distinct()
         .withColumn("_r_found", F.lit(True))
     )
-    flagged = answers.join(broadcast_if_small(q), ["typecode", "questionid"], "left").join(
-        broadcast_if_small(r), ["typecode", "questionid", "response"], "left"
+    flagged = answers.join(q, ["typecode", "questionid"], "left").join(
+        r, ["typecode", "questionid", "response"], "left"
     )
     reason = (
         F.when(F.col("personid").isNull(), "no_person")
         .when(F.col("date").isNull(), "no_date")
-        .when(~F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), "bad_date")
+        .when(~F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), "bad_date")
         .when(F.col("_q_found").isNull(), "no_question")
         .when(F.col("masterquestion").isNull(), "no_master")
         .when(F.col("response").isNull(), "no_response")

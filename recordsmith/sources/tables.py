@@ -13,12 +13,14 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.session import workspace_dir
 
 _COMMIT_SCHEMA = "name string, version string, path string, committed_at string, tag string"
+_STAMP = "%Y%m%dT%H%M%S%f"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -34,13 +36,32 @@ def _commit_log(spark: SparkSession) -> str:
     return f"{tables_root(spark)}/_commits"
 
 
+def _commits(spark: SparkSession) -> DataFrame:
+    """The commit log; empty only if it does not exist. Any other failure to read it is raised."""
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).json(_commit_log(spark))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _COMMIT_SCHEMA)
+
+
+def _next_stamp(spark: SparkSession) -> str:
+    """The present time, but always later than every commit so far, whatever the clocks say."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    last = _commits(spark).agg(F.max("committed_at")).first()[0]
+    if last is not None:
+        now = max(now, _dt.datetime.strptime(last, _STAMP).replace(tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=1))
+    return now.strftime(_STAMP)
+
+
 def write_version(df: DataFrame, name: str, partition_by: list[str] | None = None) -> tuple[str, str, str]:
     """Write ``df`` into a new, not yet current version folder of ``name``.
 
     Returns (version, path, stamp) for ``commit_versions``.
     """
     spark = df.sparkSession
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime(_STAMP)
     version = f"{stamp}-{uuid.uuid4().hex[:8]}"
     path = f"{tables_root(spark)}/{name}/v={version}"
     writer = df.write.mode("errorifexists")
@@ -57,7 +78,8 @@ def commit_versions(spark: SparkSession, written: dict[str, tuple[str, str, str]
     The log append is one job writing one file, so either every table of the
     group becomes current or none does.
     """
-    rows = [(name, version, path, stamp, tag) for name, (version, path, stamp) in written.items()]
+    committed = _next_stamp(spark)
+    rows = [(name, version, path, committed, tag) for name, (version, path, _) in written.items()]
     commit = spark.createDataFrame(rows, _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").json(_commit_log(spark))
 
@@ -76,10 +98,7 @@ def publish_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
 
 def current_version_path(spark: SparkSession, name: str) -> str | None:
     """Folder of the current version of ``name``, or None if never published."""
-    try:
-        log = spark.read.schema(_COMMIT_SCHEMA).json(_commit_log(spark))
-    except Exception:
-        return None
+    log = _commits(spark)
     row = (
         log.filter(F.col("name") == name)
         .orderBy(F.col("committed_at").desc(), F.col("version").desc())
@@ -91,10 +110,7 @@ def current_version_path(spark: SparkSession, name: str) -> str | None:
 
 def committed_tags(spark: SparkSession, name: str) -> set[str]:
     """Tags recorded by the commits of ``name`` (small: one per commit)."""
-    try:
-        log = spark.read.schema(_COMMIT_SCHEMA).json(_commit_log(spark))
-    except Exception:
-        return set()
+    log = _commits(spark)
     rows = log.filter((F.col("name") == name) & F.col("tag").isNotNull()).select("tag").collect()
     return {r["tag"] for r in rows}
 
@@ -112,10 +128,7 @@ def commits_of(spark: SparkSession, name: str) -> list:
 
     Metadata only: one small row per commit.
     """
-    try:
-        log = spark.read.schema(_COMMIT_SCHEMA).json(_commit_log(spark))
-    except Exception:
-        return []
+    log = _commits(spark)
     return (
         log.filter(F.col("name") == name)
         .orderBy("committed_at", "version")

@@ -255,3 +255,32 @@ def test_search_page_coverage_lists_every_fetched_index_page(spark, request, whi
         assert sorted(found) == list(range(1, len(found) + 1))
     for r in got:
         assert (r.fetches > 0) == (r.url in fetched_index)
+
+
+def test_malformed_pages_keep_their_parts():
+    # Pages made up to be broken in ways that fetched pages can be.
+    from recordsmith.functions.html import page_parts_of
+
+    def pushed(fields: str) -> str:
+        return '<script type="text/javascript">dataLayer.push(' + fields + ");</script>"
+
+    parts = page_parts_of('<![foo bar]><a href="/x">x</a>' + pushed('{"a":"\\ud83d","n":1e3,"m":1.50,"z":null}'))
+    assert parts["links"] == ["/x"]
+    import json
+    assert json.loads(parts["payload"]) == {"a": "�", "n": "1e3", "m": "1.50", "z": "null"}
+    assert page_parts_of(pushed('{"a":' + "[" * 100_000))["payload"] is None
+    nested = page_parts_of('<div class="card aviso-datos"><ul><li>A\r<ul><li>B</li></ul></li><li>C</li></ul></div>')
+    assert [i[0] for i in nested["items"]] == ["A", "B", "C"]
+    assert "\r" not in nested["items"][0]
+
+
+def test_a_huge_page_number_is_one_gap(spark):
+    import datetime
+
+    from recordsmith.plans.listings import search_pages_of
+
+    site = "https://site.example/casas-en-venta-en-distrito-federal"
+    page = f'<a href="{site}-pagina-2100000000.html">last</a>'
+    pages = spark.createDataFrame([(f"{site}.html", 200, page, datetime.datetime(2018, 7, 1))],
+                                  "url string, status int, html string, fetched_at timestamp")
+    assert {(r.page, r.fetches, r.missing_before) for r in search_pages_of(pages).collect()} == {(1, 1, 0), (2_100_000_000, 0, 2_099_999_998)}

@@ -44,14 +44,3 @@ def test_results_do_not_depend_on_partition_count(spark, small):
     assert sorted(map(repr, a)) == sorted(map(repr, b))
     assert sorted(map(repr, pa)) == sorted(map(repr, pb))
 
-
-
-def test_broadcast_only_after_a_row_count_check(spark):
-    from recordsmith.operators.joins import broadcast_if_small
-
-    small_side = spark.range(5)
-    large_side = spark.range(50)
-    hinted = broadcast_if_small(small_side, max_rows=10)
-    plain = broadcast_if_small(large_side, max_rows=10)
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    assert plain is large_side
