@@ -34,7 +34,7 @@ TREES = 16
 DEPTH = 8
 LEAST_DEPTH = 3
 WINDOW = 8
-WORDS_KEPT = 300_000
+WORDS_KEPT = 50_000
 BROADCAST_KEYS = 200_000
 
 _RANDOM = np.random.default_rng(20_240_229)

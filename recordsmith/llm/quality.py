@@ -34,7 +34,7 @@ SURE = 0.95
 WORD_BUCKETS, SHAPE_BUCKETS, NAME_BUCKETS = 1024, 512, 32
 CONTENT = WORD_BUCKETS + SHAPE_BUCKETS + 1
 LAYOUT = 10
-WORDS_KEPT = 300_000
+WORDS_KEPT = 50_000
 RUNS = re.compile(r"[^\W\d_]+|\d+")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-CACHED_CHUNKS = 700_000
+CACHED_CHUNKS = 300_000
 BATCH_CHARS = 2_000_000
 
 

@@ -28,6 +28,7 @@ from recordsmith.llm.token_cache import TextEncoder, key_array, keyed, keyed_bat
 
 END_ID = 1
 FRAME_IDS = 65_536
+CACHED_CHUNKS = 700_000  # for each worker; about 150 MB
 
 
 @functools.lru_cache(maxsize=1)
@@ -40,7 +41,7 @@ def _encoder(definition: str) -> TextEncoder:
     def encode(chunks: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    return TextEncoder(encode)
+    return TextEncoder(encode, CACHED_CHUNKS)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, key: str = "doc_id", text: str = "text",
