@@ -304,6 +304,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
                 key: key_array(keys, key_field), "token_ids": pa.array(ids, pa.binary()),
                 "decoded_text": pa.array(list(map(model.decode, ids)), pa.string()),
             })
+        encoder.forget()
 
     return rows.mapInArrow(encode, schema)
 

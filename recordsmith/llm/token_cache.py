@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 CACHED_CHUNKS = 300_000
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 
 
 class TextEncoder:
@@ -38,6 +38,11 @@ class TextEncoder:
         ids.update(zip(new, self._encode_chunks(new)))
         return [b"".join(map(ids.__getitem__, chunks)) for chunks in split]
 
+    def forget(self) -> None:
+        """Empty the cache and hand free memory back, as the worker process goes on to other tasks."""
+        self._ids = {"": b""}
+        pa.default_memory_pool().release_unused()
+
 
 def in_small_batches(keys: Iterable, texts: Iterable[str | None]) -> Iterator[tuple[list, list[str]]]:
     """Group rows so that a group holds about ``BATCH_CHARS`` characters; null texts become empty."""
