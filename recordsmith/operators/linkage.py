@@ -167,6 +167,23 @@ def weighted_scores(scored: DataFrame, weights=MATCH_WEIGHTS, threshold=MATCH_TH
     return scored.select("*", total.cast("double").alias("total"), match.alias("match"))
 
 
+def matching_pairs(pairs: DataFrame, weights=MATCH_WEIGHTS, threshold=MATCH_THRESHOLD) -> DataFrame:
+    """The pairs that match, with all their scores.
+
+    Names are scored first. Pairs whose name score is too low for any address
+    and phone to make up for are dropped before those are scored.
+    """
+    wn, wa, wp = weights
+    least = threshold * (wn + wa + wp) - 100 * (wa + wp)
+    named = pairs.withColumn("name_score", token_set_score("name_left", "name_right")).filter(wn * F.col("name_score") > least)
+    scored = named.select(
+        "*",
+        token_set_score("address_left", "address_right").alias("address_score"),
+        token_sort_score("phone_left", "phone_right").alias("phone_score"),
+    )
+    return weighted_scores(scored, weights, threshold).filter("match")
+
+
 def match_edges(matches: DataFrame) -> DataFrame:
     """Distinct directed edges (v, w) in both directions between matched triples."""
     left = F.struct(

@@ -23,6 +23,7 @@ from recordsmith.operators.linkage import (
     field_scores,
     match_edges,
     match_lists,
+    matching_pairs,
     representative_map,
     select_representatives,
     split_by_membership,
@@ -44,8 +45,7 @@ FACT_COLUMNS = [
     "inspection_score", "inspection_type", "violation_id", "violation_description",
     "risk_category",
 ]
-# Target number of candidate pairs scored per task, and the most tasks one
-# scoring stage is split into (beyond it, tasks simply get more pairs).
+# Target number of candidate pairs scored per task.
 PAIRS_PER_TASK = 50_000
 
 
@@ -59,45 +59,54 @@ def blocks_of(rows: DataFrame) -> DataFrame:
     return assign_blocks(entities_of(rows)).select(*ENTITY_COLUMNS, "band")
 
 
-def score_pairs(blocks: DataFrame, candidates: str = "all") -> DataFrame:
-    """Field scores, total and match flag for every candidate pair.
+def spread_pairs(pairs: DataFrame, n_pairs: int) -> DataFrame:
+    """``pairs`` dealt over enough tasks for scoring."""
+    parallel = pairs.sparkSession.sparkContext.defaultParallelism
+    return pairs.repartition(max(parallel, int(n_pairs // PAIRS_PER_TASK) + 1))
+
+
+def block_pairs(blocks: DataFrame, candidates: str = "all") -> DataFrame:
+    """Candidate pairs, spread over tasks for scoring.
 
     ``candidates`` is ``"all"`` (every pair in a block) or ``"lsh"`` (only the
     pairs MinHash LSH finds likely similar, for blocks too large to compare
     fully). Pair counts grow quadratically within a block while AQE only sees
-    input bytes, so all-pairs scoring is spread over a partition count derived
-    from the exact number of pairs (one figure from the small block-size table).
+    input bytes, so all pairs are spread over a partition count derived
+    from their exact number (one figure from the small block-size table).
     """
     if candidates not in ("all", "lsh"):
         raise ValueError(f"unknown candidate source {candidates!r}")
     # The distinct spellings are far fewer than the raw rows; materialise them
     # once so the raw table is scanned a single time for all uses below.
     blocks = cut_lineage(blocks)
-    spark = blocks.sparkSession
-    parallel = spark.sparkContext.defaultParallelism
     if candidates == "lsh":
         pairs = cut_lineage(lsh_candidate_pairs(blocks, POSTAL))
-        parts = max(parallel, int(pairs.count() // PAIRS_PER_TASK) + 1)
-        return weighted_scores(field_scores(pairs.repartition(parts)))
+        return spread_pairs(pairs, pairs.count())
     sizes = block_sizes(blocks, POSTAL)
     n_pairs = sizes.agg(F.sum(F.col("spellings") * (F.col("spellings") - 1) / 2)).first()[0] or 0
-    parts = max(parallel, int(n_pairs // PAIRS_PER_TASK) + 1)
-    pairs = candidate_pairs(blocks, POSTAL).repartition(parts)
-    return weighted_scores(field_scores(pairs))
+    return spread_pairs(candidate_pairs(blocks, POSTAL), n_pairs)
+
+
+def score_pairs(blocks: DataFrame) -> DataFrame:
+    """Field scores, total and match flag for every pair in a block."""
+    return weighted_scores(field_scores(block_pairs(blocks)))
+
+
+def match_pairs(blocks: DataFrame, candidates: str = "all") -> DataFrame:
+    """The matching pairs among the candidates, with their scores."""
+    return matching_pairs(block_pairs(blocks, candidates)).drop("match")
 
 
-def resolve(rows: DataFrame, candidates: str = "all") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Scored pairs, the representative map and the matched edges of inspection rows.
+def resolve(rows: DataFrame, candidates: str = "all") -> tuple[DataFrame, DataFrame]:
+    """The representative map and the matched edges of inspection rows.
 
     The edges (both directions, one row per distinct matched pair and
     direction) feed the rounds and the final mapping, so they are materialised
     once and the pair scoring runs a single time. ``candidates`` is passed to
-    ``score_pairs``.
+    ``block_pairs``.
     """
-    scored = score_pairs(blocks_of(rows), candidates)
-    edges = cut_lineage(match_edges(scored.filter("match")))
-    reps = representative_map(edges, select_representatives(edges))
-    return scored, reps, edges
+    edges = cut_lineage(match_edges(match_pairs(blocks_of(rows), candidates)))
+    return representative_map(edges, select_representatives(edges)), edges
 
 
 def inspection_checks(rows: DataFrame) -> DataFrame:
@@ -194,7 +203,7 @@ def clean_inspection_export(spark: SparkSession, export_path: str, sep: str = "|
     finds likely similar, for blocks too large to compare fully.
     """
     raw = read_delimited(spark, export_path, INSPECTION_SCHEMA, sep=sep)
-    _, reps, edges = resolve(raw, candidates)
+    reps, edges = resolve(raw, candidates)
     reps = publish_table(reps, "restaurant_representatives")
     flagged = publish_table(canonicalize(raw, reps, flag="_rewritten"), "canonical_inspections")
     canonical = flagged.drop("_rewritten")
@@ -259,7 +268,7 @@ def restaurant_lsh_matches(spark: SparkSession, base: str) -> DataFrame:
     likely-similar pairs, not the square of the block sizes. Every row is a row
     of ``restaurant_matches``; a matching pair the LSH step misses is absent.
     """
-    return score_pairs(blocks_of(_rows(spark, base)), "lsh").filter("match").drop("match")
+    return match_pairs(blocks_of(_rows(spark, base)), "lsh")
 
 
 def restaurant_field_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -274,30 +283,29 @@ def restaurant_pair_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def restaurant_matches(spark: SparkSession, base: str) -> DataFrame:
     """Candidate pairs whose weighted score makes them one restaurant."""
-    return score_pairs(blocks_of(_rows(spark, base))).filter("match").drop("match")
+    return match_pairs(blocks_of(_rows(spark, base)))
 
 
 def restaurant_match_lists(spark: SparkSession, base: str) -> DataFrame:
     """Per matched spelling, the sorted list of spellings it matched."""
-    scored = score_pairs(blocks_of(_rows(spark, base)))
-    return match_lists(match_edges(scored.filter("match")))
+    return match_lists(match_edges(match_pairs(blocks_of(_rows(spark, base)))))
 
 
 def restaurant_representatives(spark: SparkSession, base: str) -> DataFrame:
     """Greedy representative per group of matched spellings, with each spelling's mapping."""
-    return resolve(_rows(spark, base))[1]
+    return resolve(_rows(spark, base))[0]
 
 
 def variant_rows_split(spark: SparkSession, base: str) -> DataFrame:
     """All raw rows flagged by whether they are spelled as a known variant."""
     rows = _rows(spark, base)
-    return split_by_membership(rows, resolve(rows)[1])
+    return split_by_membership(rows, resolve(rows)[0])
 
 
 def canonical_inspections(spark: SparkSession, base: str) -> DataFrame:
     """All raw rows with variant spellings rewritten to their representative."""
     rows = _rows(spark, base)
-    return canonicalize(rows, resolve(rows)[1])
+    return canonicalize(rows, resolve(rows)[0])
 
 
 def clean_restaurants(spark: SparkSession, base: str) -> DataFrame:
@@ -347,7 +355,7 @@ def restaurant_block_sizes(spark: SparkSession, base: str) -> DataFrame:
 def representative_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per representative: folded variant spellings and inspection rows."""
     rows = _rows(spark, base)
-    return summarize_representatives(rows, resolve(rows)[1])
+    return summarize_representatives(rows, resolve(rows)[0])
 
 
 def latest_inspection_per_restaurant(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,6 +158,16 @@ def test_greedy_on_a_chain_is_not_transitive(spark):
     assert got == {"a": True, "b": False, "c": True}
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_matches_are_all_scored_pairs_over_the_threshold(spark, request, which):
+    base = request.getfixturevalue(which)
+    every = linkage.restaurant_pair_scores(spark, base).filter("match").drop("match")
+    matches = linkage.restaurant_matches(spark, base)
+    assert matches.columns == every.columns
+    found = Counter(map(tuple, matches.collect()))
+    assert found and found == Counter(map(tuple, every.collect()))
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_canonical_rows_keep_count_and_rewrite_variants(spark, request, which):
     base = request.getfixturevalue(which)
@@ -168,6 +179,13 @@ def test_canonical_rows_keep_count_and_rewrite_variants(spark, request, which):
     left = canon.join(variants.select(*[F.col(c).alias("k_" + c) for c in TRIPLE]),
                       [canon[c].eqNullSafe(F.col("k_" + c)) for c in TRIPLE], "left_semi")
     assert left.count() == 0
+    # every variant row carries the spelling of its own representative
+    rep_of = {tuple(r[c] for c in TRIPLE): (r.rep_name, r.rep_address, r.rep_phone) for r in reps.collect()}
+    spelled = Counter(tuple(r) for r in rows.select(*TRIPLE, "inspection_id", "violation_id").collect())
+    expected = Counter()
+    for row, n in spelled.items():
+        expected[rep_of.get(row[:3], row[:3]) + row[3:]] += n
+    assert Counter(tuple(r) for r in canon.select(*TRIPLE, "inspection_id", "violation_id").collect()) == expected
     # non-text columns are untouched: compare the multiset of the other 12 columns
     others = [c for c in rows.columns if c not in TRIPLE]
     assert canon.select(*others).exceptAll(rows.select(*others)).count() == 0
