@@ -156,8 +156,8 @@ def _rows(docs: DataFrame, key: str, text: str, names: Sequence[str]) -> DataFra
     return docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"), F.array(*[docs[n].cast("string") for n in names]).alias("names"))
 
 
-def _features_of(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for i, (text, names) in enumerate(zip(batch.column(1), batch.column(2))):
+def _features_of(texts: pa.Array, all_names: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for i, (text, names) in enumerate(zip(texts, all_names)):
         yield i, *features(text.as_py() or "", names.as_py())
 
 
@@ -173,7 +173,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(a.tobytes(), b.tobytes()) for _, a, b in _features_of(batch)]
+            found = [(a.tobytes(), b.tobytes()) for _, a, b in _features_of(batch.column(1), batch.column(2))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(3), *[pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)]], names=["label", "content", "layout"])
 
@@ -206,7 +206,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, key: str = "doc_i
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.zeros((3, batch.num_rows))
-            for i, content, layout in _features_of(batch):
+            for i, content, layout in _features_of(batch.column(1), batch.column(2)):
                 scores[:, i : i + 1] = model.judge(content[None], layout[None])
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, scores)], names=schema.names)
 
@@ -219,12 +219,13 @@ def keep_good(docs: DataFrame, model: QualityModel | None, key: str = "doc_id",
     if model is None:
         return docs
     columns = docs.columns
+    place = 1 + columns.index(text)  # read where it stands, as long texts are costly to send twice
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [model.judge(a[None], b[None])[2][0] >= 0.5 for _, a, b in _features_of(batch)]
-            rows = pa.RecordBatch.from_arrays(batch.columns[3:], names=columns)
+            kept = [model.judge(a[None], b[None])[2][0] >= 0.5 for _, a, b in _features_of(batch.column(place), batch.column(0))]
+            rows = pa.RecordBatch.from_arrays(batch.columns[1:], names=columns)
             yield rows.filter(pa.array(kept, pa.bool_()))
 
-    view = [docs[key].alias("key"), docs[text].cast("string").alias("text"), F.array(*[docs[n].cast("string") for n in names]).alias("names")]
-    return docs.select(*view, *[docs[c].alias(f"column{i}") for i, c in enumerate(columns)]).mapInArrow(judge, docs.schema)
+    labels = F.array(*[docs[n].cast("string") for n in names]).alias("names")
+    return docs.select(labels, *[docs[c].alias(f"column{i}") for i, c in enumerate(columns)]).mapInArrow(judge, docs.schema)
