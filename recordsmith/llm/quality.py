@@ -87,15 +87,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> np.ndarray:
     """Weights of a logistic regression by accelerated gradient descent; the last is the constant."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    top = np.ones(x.shape[1], x.dtype)
+
+    def combine(weights: np.ndarray) -> np.ndarray:
+        return x @ weights[:-1] + weights[-1]
+
+    def gather(errors: np.ndarray) -> np.ndarray:
+        return np.append(errors @ x, errors.sum())
+
+    top = np.ones(x.shape[1] + 1, x.dtype)
     for _ in range(30):  # the largest curvature, by power iteration
-        top = x.T @ (x @ (top / np.linalg.norm(top)))
+        top = gather(combine(top / np.linalg.norm(top)))
     reach = 0.26 * np.linalg.norm(top) / len(x) + penalty
     y = y.astype(x.dtype)
-    weights = ahead = np.zeros(x.shape[1], x.dtype)
+    weights = ahead = np.zeros(x.shape[1] + 1, x.dtype)
     for step in range(1, steps + 1):
-        new = ahead - ((_sigmoid(x @ ahead) - y) @ x / len(x) + penalty * ahead) / reach
+        new = ahead - (gather(_sigmoid(combine(ahead)) - y) / len(x) + penalty * ahead) / reach
         ahead = (new + (step - 1) / (step + 2) * (new - weights)).astype(x.dtype)
         weights = new.astype(x.dtype)
     return weights
@@ -111,8 +117,12 @@ class View:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray) -> View:
-        middle, scale = x.mean(axis=0), x.std(axis=0) + 0.01
-        return cls(middle, scale, fit_logistic((x - middle) / scale, y, penalty=1e-2))
+        """Fit on ``x``, which is standardised in place."""
+        middle = x.mean(axis=0)
+        x -= middle
+        scale = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + np.float32(0.01)
+        x /= scale
+        return cls(middle, scale, fit_logistic(x, y, penalty=1e-2))
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return np.clip((x - self.middle) / self.scale @ self.weights[:-1] + self.weights[-1], -15, 15)
@@ -144,7 +154,7 @@ def co_train(content: np.ndarray, layout: np.ndarray, labels: np.ndarray) -> Qua
         views = []
         for x, extra in zip(data, taught):
             sure = ~np.isnan(extra)
-            views.append(View.fit(np.vstack([x[fitted], x[free[sure]]]), np.concatenate([labels[fitted], extra[sure]])))
+            views.append(View.fit(x[np.concatenate([fitted, free[sure]])], np.concatenate([labels[fitted], extra[sure]])))
         for view, x, other in zip(views, data, taught[::-1]):
             chance = _sigmoid(view.score(x[free])) if len(free) else np.zeros(0)
             other[:] = np.where(chance >= SURE, 1, np.where(chance <= 1 - SURE, 0, np.nan))
@@ -161,6 +171,14 @@ def _features_of(texts: pa.Array, all_names: pa.Array) -> Iterator[tuple[int, np
         yield i, *features(text.as_py() or "", names.as_py())
 
 
+def _in_order(seen: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Content, layout and labels of measured rows, in the same order in every run."""
+    content, layout = ([np.frombuffer(x.as_buffer(), np.float32) for x in seen[c]] for c in ("content", "layout"))
+    steps = np.arange(CONTENT, dtype=np.float32)
+    place = np.lexsort(([x[1] for x in layout], [x @ steps for x in content]))
+    return np.stack([content[i] for i in place]), np.stack([layout[i] for i in place]), seen["label"].to_numpy().astype(float)[place]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
                 names: Sequence[str] = ("lang", "source")) -> QualityModel | None:
     """Fit on at most ``LABELLED`` labelled and ``UNLABELLED`` other documents, chosen by the hash of their key."""
@@ -181,9 +199,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     seen = chosen.mapInArrow(measure, "label double, content binary, layout binary").toArrow()
     if not seen.num_rows:
         return None
-    content, layout = (np.stack([np.frombuffer(x.as_py(), np.float32) for x in seen[c]]) for c in ("content", "layout"))
-    place = np.lexsort((layout[:, 1], content @ np.arange(CONTENT, dtype=np.float32)))  # the same order in every run
-    return co_train(content[place], layout[place], seen["label"].to_numpy().astype(float)[place])
+    rows = _in_order(seen)
+    del seen  # the fit needs the memory
+    pa.default_memory_pool().release_unused()
+    return co_train(*rows)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, key: str = "doc_id", text: str = "text",
