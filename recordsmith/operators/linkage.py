@@ -68,11 +68,10 @@ def pairs_within(groups: DataFrame, keys: Sequence[str], salt_chunk: int = PAIRS
     """Each unordered pair of different triples sharing ``keys``: columns ``keys``, ``l``, ``r``.
 
     ``l`` and ``r`` are structs of the triple, ``l < r`` (field by field, NULL
-    smallest). A self equi-join on (keys, salt): a group of n triples is split
-    into ceil(n / salt_chunk) salts; each left triple takes one salt from a hash
-    of itself and the right side is repeated once per salt of its group, so a
-    group holding a large share of triples is spread over many tasks while
-    every pair is still produced exactly once.
+    smallest). A group of n triples is dealt by hash into ceil(n / salt_chunk)
+    parts, and every part meets every other in a cell of its own. So no task
+    compares more than about ``salt_chunk`` triples with as many others, however
+    large the group, and every pair is still produced exactly once.
     """
     keys = list(keys)
     sizes = groups.groupBy(*keys).agg(
@@ -80,15 +79,11 @@ def pairs_within(groups: DataFrame, keys: Sequence[str], salt_chunk: int = PAIRS
     )
     sized = groups.join(sizes, keys)
     v = F.struct(*[F.col(c) for c in TRIPLE])
-    left = sized.select(
-        *keys, v.alias("l"),
-        F.pmod(F.xxhash64(*TRIPLE), F.col("_salts")).cast("int").alias("_salt"),
-    )
-    right = sized.select(
-        *keys, v.alias("r"),
-        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
-    )
-    return left.join(right, [*keys, "_salt"]).filter(F.col("l") < F.col("r")).drop("_salt")
+    own = F.pmod(F.xxhash64(*TRIPLE), F.col("_salts")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    left = sized.select(*keys, v.alias("l"), own.alias("_row"), every.alias("_column"))
+    right = sized.select(*keys, v.alias("r"), every.alias("_row"), own.alias("_column"))
+    return left.join(right, [*keys, "_row", "_column"]).filter(F.col("l") < F.col("r")).drop("_row", "_column")
 
 
 def flatten_pairs(pairs: DataFrame, key: str) -> DataFrame:

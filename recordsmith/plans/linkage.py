@@ -319,10 +319,16 @@ def clean_inspection_facts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inspection_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct raw rows with their number of copies; reports how many were removed."""
+    """Distinct raw rows with their number of copies.
+
+    The rows are published as ``distinct_inspections``, and how many rows were
+    removed as the one-row table ``inspection_dedup_report``.
+    """
     rows = _rows(spark, base)
-    out = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return out
+    stored = publish_table(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")), "distinct_inspections")
+    removed = F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("removed_rows")
+    publish_table(stored.agg(removed), "inspection_dedup_report")
+    return stored
 
 
 def approx_restaurants_per_postal(spark: SparkSession, base: str) -> DataFrame:
@@ -334,7 +340,11 @@ def approx_restaurants_per_postal(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inspection_row_checks(spark: SparkSession, base: str) -> DataFrame:
-    """Raw rows failing a validation rule; written to quarantine with counts per reason."""
+    """Raw rows failing a validation rule, with their first failing rule.
+
+    They are published as ``inspection_quarantine``, and their counts per reason
+    as ``inspection_row_checks_report``.
+    """
     stored = publish_table(inspection_checks(_rows(spark, base)), "inspection_quarantine")
     report_counts(stored, "reason", "inspection_row_checks")
     return stored

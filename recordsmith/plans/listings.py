@@ -13,7 +13,6 @@ Spark expressions.
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,8 +22,6 @@ from recordsmith.functions.html import page_parts
 from recordsmith.sources.delimited import read_delimited, write_delimited
 from recordsmith.sources.tables import publish_table, read_table, tables_root
 
-log = logging.getLogger("recordsmith")
-
 LISTING_PATH_PREFIX = "/propiedades/"
 # Links that point at a listing page (relative to the site).
 LISTING_HREF_PATTERN = r"^/propiedades.*\.html$"
@@ -353,8 +350,8 @@ def build_listings(spark: SparkSession, base: str) -> DataFrame:
 
     The rows are published as a new table version, the export is written from
     that stored version into a fresh folder, and pages linked but never
-    fetched, or failed, are counted in the log. A rerun writes a new version
-    with the same content.
+    fetched, or failed, are published as ``listings_not_fetched``. A rerun writes
+    a new version with the same content.
     """
     pages = _pages(spark, base)
     stored = publish_table(listings_of(pages), "listings")
@@ -362,7 +359,7 @@ def build_listings(spark: SparkSession, base: str) -> DataFrame:
     missing = coverage_of(pages, listing_links_of(links_of(ok_pages(pages)))).filter(
         F.col("linked") & (F.col("last_status").isNull() | (F.col("last_status") != 200))
     )
-    log.info("build_listings: %s linked listings not fetched or failed", missing.count())
+    publish_table(missing, "listings_not_fetched")
     return stored
 
 

@@ -535,7 +535,11 @@ def check_pre_answers(answers: DataFrame, questions: DataFrame, responses: DataF
 
 
 def pre_answer_checks(spark: SparkSession, base: str) -> DataFrame:
-    """2016 answers failing a codebook check, with their reason; written to quarantine."""
+    """2016 answers failing a codebook check, with their reason.
+
+    They are published as ``pre_answers_quarantine``, and their counts per reason
+    as ``pre_answer_checks_report``.
+    """
     from recordsmith.plans.quality import report_counts
 
     problems = check_pre_answers(
