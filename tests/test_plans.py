@@ -25,9 +25,17 @@ def test_survey_pipelines_stay_in_the_jvm(spark, small, build):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def _scored_fields(plan: str) -> list[int]:
+    """Number of ratios computed by each Python step, last step first."""
+    return [line.split("], [")[0].count("_ratio_batch(") for line in plan.splitlines() if "ArrowEvalPython" in line]
+
+
 def test_pair_scoring_calls_python_once_per_pair(spark, small):
-    plan = _plan(linkage.restaurant_matches(spark, small))
-    assert plan.count("ArrowEvalPython") == 1
+    assert _scored_fields(_plan(linkage.restaurant_pair_scores(spark, small))) == [3]
+
+
+def test_matching_scores_names_first_and_no_field_twice(spark, small):
+    assert _scored_fields(_plan(linkage.restaurant_matches(spark, small))) == [2, 1]
 
 
 def test_results_do_not_depend_on_partition_count(spark, small):
