@@ -7,6 +7,12 @@ few nodes share a prefix all of them meet; in a dense region the window holds
 those with the longest common prefix, so depth adapts to the region. Candidates
 are confirmed on their full shingle sets.
 
+Runs of equal prefixes that are longer than the window are finished afterwards:
+every two of their nodes that are not in one component yet are compared by a
+sketch, and on their full sets if the sketches are alike. First the
+best linked node of each large component meets its whole run, so that an
+original gathers its variants before the remaining nodes meet all others.
+
 A pair at the similarity limit of 0.75 shares the first three values of a tree
 with probability 0.42, and of at least one of 16 trees with 0.9998.
 """
@@ -14,10 +20,11 @@ with probability 0.42, and of at least one of 16 trees with 0.9998.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +41,9 @@ TREES = 16
 DEPTH = 8
 LEAST_DEPTH = 3
 WINDOW = 8
+CELL = 500  # nodes on either side of one comparison
+CELL_SHINGLES = 1_000_000
+ALIKE = 70  # of 128 sketch bytes; a pair at the similarity limit has fewer with a probability of about 1e-7
 WORDS_KEPT = 50_000
 BROADCAST_KEYS = 200_000
 
@@ -88,62 +98,123 @@ def signature(shingles: np.ndarray) -> bytes:
 
 
 def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``n_shingles``, ``node`` (digest of the set; null if empty) and ``signature``."""
+    """``key``, ``n_shingles``, ``node`` (digest of the set; null if empty), ``signature`` and ``sketch`` (its lowest bytes)."""
     rows, key_field = keyed(docs, key, text)
     schema = T.StructType([key_field, T.StructField("n_shingles", T.LongType()), T.StructField("node", T.BinaryType()),
-                           T.StructField("signature", T.BinaryType())])
+                           T.StructField("signature", T.BinaryType()), T.StructField("sketch", T.BinaryType())])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in keyed_batches(batches):
             sets = list(map(shingle_set, texts))
+            signatures = [signature(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([
                 key_array(keys, key_field), pa.array(list(map(len, sets)), pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array(signatures, pa.binary()), pa.array([s and s[3::4] for s in signatures], pa.binary()),
             ], names=schema.names)
 
     return rows.mapInArrow(describe, schema)
 
 
+def _by_tree(nodes: DataFrame, *others: str) -> DataFrame:
+    """``tree``, ``hashes`` (its part of the signature), ``run`` (their shortest prefix) and ``node``, a row for each tree."""
+    width = 4 * DEPTH
+    part = lambda size: F.substring(F.col("signature"), F.col("tree") * width + 1, F.lit(size))
+    return (
+        nodes.select("node", "signature", *others, F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+        .select("tree", part(width).alias("hashes"), part(4 * LEAST_DEPTH).alias("run"), "node", *others)
+    )
+
+
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that stand close in the order of some tree.
+    """Pairs of nodes (``a``, ``b``) that stand close in the order of some tree, and runs (``tree``, ``run``) to finish.
 
-    Trees are sorted over all partitions. Two neighbours that a partition border
-    parts meet in the other trees.
+    Trees are sorted over all partitions. A run is left to finish if it is longer
+    than the window or may go on beyond a partition's border.
     """
-    width = 4 * DEPTH
-    values = F.substring(F.col("signature"), F.col("tree") * width + 1, F.lit(width))
     ordered = (
-        nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-        .select("tree", values.alias("hashes"), "node")
+        _by_tree(nodes).select("tree", "hashes", "node")
         .repartitionByRange("tree", "hashes", "node").sortWithinPartitions("tree", "hashes", "node")
     )
+    names_out = ["a", "b", "tree", "run"]
+
+    def rows(pairs: list[tuple[bytes, bytes]], runs: set[tuple[int, bytes]]) -> pa.RecordBatch:
+        no_runs, no_pairs = [None] * len(pairs), [None] * len(runs)
+        return pa.RecordBatch.from_arrays([
+            *(pa.array([p[i] for p in pairs] + no_pairs, pa.binary()) for i in (0, 1)),
+            pa.array(no_runs + [r[0] for r in runs], pa.int32()), pa.array(no_runs + [r[1] for r in runs], pa.binary()),
+        ], names=names_out)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees, prefixes, names = np.zeros(0, np.int32), np.zeros((0, LEAST_DEPTH), ">u4"), np.zeros(0, object)
+        run_at = lambda i: (int(trees[i]), prefixes[i].astype(">u4").tobytes())
         for batch in batches:
+            if not batch.num_rows:
+                continue
             old = len(trees)
             hashes = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, DEPTH)
             trees = np.concatenate([trees, batch.column(0).to_numpy()])
             prefixes = np.concatenate([prefixes, hashes[:, :LEAST_DEPTH]])
             names = np.concatenate([names, np.array([*batch.column(2).to_pylist(), None], object)[:-1]])
-            first, second = [], []
-            for apart in range(1, min(WINDOW, len(trees) - 1) + 1):
+            first, second, runs = [], [], set() if old else {run_at(0)}
+            for apart in range(1, min(WINDOW + 1, len(trees) - 1) + 1):
                 close = (trees[apart:] == trees[:-apart]) & (prefixes[apart:] == prefixes[:-apart]).all(axis=1)
                 at = np.flatnonzero(close)
                 at = at[at + apart >= old]
-                first += names[at].tolist()
-                second += names[at + apart].tolist()
-            pairs = [(min(p), max(p)) for p in zip(first, second)]
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], names=["a", "b"])
-            trees, prefixes, names = trees[-WINDOW:], prefixes[-WINDOW:], names[-WINDOW:]
+                if apart > WINDOW:
+                    runs |= set(map(run_at, at))
+                else:
+                    first += names[at].tolist()
+                    second += names[at + apart].tolist()
+            yield rows([(min(p), max(p)) for p in zip(first, second)], runs)
+            trees, prefixes, names = trees[-WINDOW - 1 :], prefixes[-WINDOW - 1 :], names[-WINDOW - 1 :]
+        if len(trees):
+            yield rows([], {run_at(-1)})
 
-    return ordered.mapInArrow(neighbours, "a binary, b binary").filter("a <> b").distinct()
+    return ordered.mapInArrow(neighbours, "a binary, b binary, tree int, run binary").distinct()
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+def _similar_across(some: DataFrame, members: DataFrame, full: DataFrame) -> DataFrame:
+    """Similar pairs of one of ``some`` and one of ``members`` of the same run, in different components.
+
+    A run is dealt out in cells, so that no task gets all of a long one. Full sets
+    (``full``) travel with the nodes of a cell, not with each pair.
+    """
+    run = ["tree", "run"]
+    n_cells = lambda name: F.ceil(F.greatest(F.count(F.lit(1)) / CELL, F.sum("n_shingles") / CELL_SHINGLES)).cast("int").alias(name)
+    cells = cut_lineage(some.groupBy(run).agg(n_cells("n_some")).join(members.groupBy(run).agg(n_cells("n_all")), run))
+    cells = broadcast_if_small(cells)
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["node", "root", "sketch"]
+    dealt = (
+        some.join(cells, run).select(*run, own("n_some").alias("i"), every("n_all").alias("j"), F.lit(True).alias("first"), *columns)
+        .union(members.join(cells, run).select(*run, every("n_some").alias("i"), own("n_all").alias("j"), F.lit(False).alias("first"), *columns))
+    )
+
+    def compare(cell: pa.Table) -> pa.Table:
+        left, right = cell.filter(cell["first"]), cell.filter(pc.invert(cell["first"]))
+        sketches = [np.frombuffer(b"".join(x["sketch"].to_pylist()), np.uint8).reshape(-1, TREES * DEPTH) for x in (left, right)]
+        sets = [[np.frombuffer(y.as_py(), np.uint64) for y in x["shingles"]] for x in (left, right)]
+        sizes = np.array(list(map(len, sets[1])), np.int64)
+        codes: dict[bytes, int] = {}
+        own, roots = (np.array([codes.setdefault(r, len(codes)) for r in x["root"].to_pylist()], np.int64) for x in (left, right))
+        names, pairs = right["node"].to_pylist(), []
+        for node, root, sketch, shingles in zip(left["node"].to_pylist(), own, sketches[0], sets[0]):
+            near = np.flatnonzero((np.count_nonzero(sketches[1] == sketch, axis=1) >= ALIKE) & (roots != root)) if names else ()
+            if len(near):
+                others = np.concatenate([sets[1][i] for i in near])
+                shared = shingles[np.minimum(np.searchsorted(shingles, others), len(shingles) - 1)] == others
+                common = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+                similar = near[100 * common >= SIMILAR * (len(shingles) + sizes[near] - common)]
+                pairs += [(node, names[i]) for i in similar]
+        return pa.table([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], names=["a", "b"])
+
+    return dealt.join(full, "node").groupBy(*run, "i", "j").applyInArrow(compare, "a binary, b binary").distinct()
+
+
+def _full_sets(named: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``node`` and ``shingles`` (its full set) of the nodes in ``named``."""
     wanted = cut_lineage(classes.join(named, "node").select("node", F.col("first_key").alias("wanted")))
     rows, _ = keyed(docs, key, text)
     texts = rows.join(broadcast_if_small(wanted.select("wanted").distinct(), BROADCAST_KEYS), F.col(key).eqNullSafe(F.col("wanted"))).select("text")
@@ -156,7 +227,12 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str,
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary()),
                 ], names=["node", "shingles"])
 
-    full = texts.mapInArrow(sets, "node binary, shingles binary")
+    return texts.mapInArrow(sets, "node binary, shingles binary")
+
+
+def _confirmed(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    full = sets_of(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,6 +250,33 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str,
     return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a binary, b binary")
 
 
+def _linked(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``root`` for every node with similar ones that is not the root of its component."""
+    found = cut_lineage(_candidates(nodes))
+    links = cut_lineage(_confirmed(found.filter("a is not null").select("a", "b"), sets_of))
+    roots = connected_components(links)
+    n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    run = ["tree", "run"]
+    runs = broadcast_if_small(found.filter("run is not null").select(run).distinct())
+    in_runs = cut_lineage(_by_tree(nodes).join(runs, run).select(*run, "node"))
+    for hubs in (True, False):
+        placed = in_runs.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        parts = placed.join(n_links, "node", "left").groupBy(*run, "root").agg(
+            F.count(F.lit(1)).alias("n"), F.max_by("node", F.struct(F.coalesce("n_links", F.lit(0)), "node")).alias("hub"))
+        parts = cut_lineage(parts)
+        unfinished = parts.groupBy(run).agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("n_parts")).filter("n_parts > 1")
+        members = cut_lineage(placed.join(broadcast_if_small(cut_lineage(unfinished.select(*run, "main"))), run).join(nodes.select("node", "sketch", "n_shingles"), "node"))
+        if members.isEmpty():
+            break
+        if hubs:
+            some = members.join(parts.filter(F.col("n") > WINDOW).select(*run, F.col("hub").alias("node")), [*run, "node"], "left_semi")
+        else:
+            some = members.filter("root <> main")
+        more = _similar_across(some, members, sets_of(members.select("node").distinct()))
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    return roots
+
+
 def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Link texts whose sets of five-word shingles are at least 75% alike, and group them.
 
@@ -185,8 +288,7 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     described = cut_lineage(_describe(docs, key, text))
     classes = cut_lineage(described.filter("node is not null").groupBy("node").agg(F.min(key).alias("first_key")))
     one_each = described.join(classes, (described.node == classes.node) & described[key].eqNullSafe(classes.first_key), "left_semi")
-    pairs = cut_lineage(_candidates(one_each))
-    roots = connected_components(_confirmed(pairs, classes, docs, key, text))
+    roots = _linked(one_each, lambda named: _full_sets(named, classes, docs, key, text))
     rooted = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = rooted.groupBy("root").agg(F.min("first_key").alias("component_id"))
     placed = rooted.join(lowest, "root").select("node", "component_id")

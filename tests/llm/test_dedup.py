@@ -77,6 +77,17 @@ def test_near_groups_are_those_of_all_pairs(spark, rows):
     assert find_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_original_gathers_all_its_variants(spark):
+    """Made-up texts: every variant is 78% like the original, and about 60% like each other one."""
+    words = [f"w{i}" for i in range(204)]
+    rows = [(0, " ".join(words))]
+    for variant in range(1, 1201):
+        places = random.Random(variant).sample(range(4, 200, 6), 5)
+        rows.append((variant, " ".join(f"v{variant}-{i}" if i in places else w for i, w in enumerate(words))))
+    got = {r.doc_id: r.component_id for r in find_near_duplicates(table(spark, rows)).collect()}
+    assert got == dict.fromkeys(range(1201), 0)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)]
