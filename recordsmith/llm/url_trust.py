@@ -18,8 +18,7 @@ from recordsmith.session import cut_lineage
 
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 FOLLOW = 0.85
-ROUNDS = 30
-SETTLED = 1e-3  # total change, relative to all seeds
+SETTLED = 1e-3  # change of a host's score, relative to the score
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -49,7 +48,9 @@ def host_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of every host that is a seed or linked with one.
 
     ``seeds``: ``host``, ``trusted``, ``blocked`` (0 or 1). ``links``: ``source``,
-    ``target``, ``n_links`` with one row per pair of hosts.
+    ``target``, ``n_links`` with one row per pair of hosts. Scores spread until
+    no host is newly reached and none changes noticeably for its own size, so a
+    host's scores do not depend on seeds it has no connection with.
     """
     out_sum = links.groupBy("source").agg(F.sum("n_links").alias("n_out"))
     in_sum = links.groupBy("target").agg(F.sum("n_links").alias("n_in"))
@@ -60,21 +61,20 @@ def host_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     scores = cut_lineage(base.withColumn("trust", F.col("trusted").cast("double")).withColumn("distrust", F.col("blocked").cast("double")))
     if edges.isEmpty():
         return scores.select("host", "trust", "distrust")
-    n_seeds = scores.agg(F.sum(F.col("trusted") + F.col("blocked"))).first()[0] or 0
-    for _ in range(ROUNDS):
+    moves = lambda score: F.abs(F.col(f"new_{score}") - F.col(score)) > SETTLED * F.col(f"new_{score}")
+    settled = False
+    while not settled:
         step = (
             scores.join(_spread(edges, scores, "source", "target", "trust"), "host", "left")
             .join(_spread(edges, scores, "target", "source", "distrust"), "host", "left").na.fill(0.0, ["trust_in", "distrust_in"])
             .withColumn("new_trust", (1 - FOLLOW) * F.col("trusted") + FOLLOW * F.col("trust_in"))
             .withColumn("new_distrust", (1 - FOLLOW) * F.col("blocked") + FOLLOW * F.col("distrust_in"))
-            .withColumn("change", F.abs(F.col("new_trust") - F.col("trust")) + F.abs(F.col("new_distrust") - F.col("distrust")))
-            .select("host", "trusted", "blocked", F.col("new_trust").alias("trust"), F.col("new_distrust").alias("distrust"), "change")
+            .withColumn("moves", moves("trust") | moves("distrust"))
+            .select("host", "trusted", "blocked", F.col("new_trust").alias("trust"), F.col("new_distrust").alias("distrust"), "moves")
         )
         step = cut_lineage(step)
-        change = step.agg(F.sum("change")).first()[0] or 0
-        scores = step.drop("change")
-        if change <= SETTLED * n_seeds:
-            break
+        settled = step.filter("moves").isEmpty()
+        scores = step.drop("moves")
     return scores.select("host", "trust", "distrust")
 
 

@@ -80,6 +80,15 @@ def test_trust_is_a_personalised_pagerank(spark):
         assert got[name] == pytest.approx((trust[i], distrust[i]), abs=0.02)
 
 
+def test_distrust_reaches_far_hosts_among_many_unrelated_seeds(spark):
+    # Invented hosts: each links to the next, the last one is blocked.
+    chain = [f"h{i:02}" for i in range(34)]
+    links = spark.createDataFrame([(a, b, 1) for a, b in zip(chain, chain[1:])], "source string, target string, n_links long")
+    seeds = spark.createDataFrame([(chain[-1], 0, 1)] + [(f"alone{i}", 1, 0) for i in range(5000)], "host string, trusted int, blocked int")
+    got = {r.host: r.distrust for r in host_trust(seeds, links).filter("host like 'h%'").collect()}
+    assert got == pytest.approx({host: 0.15 * 0.85**i for i, host in enumerate(reversed(chain))}, rel=0.01)
+
+
 def test_quality_is_learnt_and_missing_labels_keep_all(spark):
     # Invented texts; the bad ones consist of symbols and one repeated word.
     pick = random.Random(4)
