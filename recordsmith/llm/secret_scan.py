@@ -29,7 +29,9 @@ BASE_KINDS = ["assign", "access", "hex"]
 
 SENSITIVE_WORDS = ("passw", "secret", "token", "credential", "private", "auth", "bearer", "api", "signature")
 SENSITIVE = re.compile(r"(?i:passw|secret|token|credential|private|auth|bearer|api.?key|signature)", re.ASCII)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,512}(?![A-Za-z0-9+/_=-])")
+START = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16}")
+# An equals sign parts a name from its value; only at the end it is padding and belongs to the string.
+CANDIDATE = re.compile(r"(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+(?:=++(?![A-Za-z0-9+/_-]))?+")
 NEARBY = 60  # characters from a sensitive word to the string
 AROUND = 1000  # characters on either side that the compressor has seen
 NOVEL = 0.55  # compressed bytes for each character from which a string counts as random
@@ -76,9 +78,9 @@ def find_spans(text: str) -> list[tuple[str, int, int, float | None]]:
     base, reach = sorted(found, key=lambda s: s[1]), 0
     at = 0
     for word in SENSITIVE.finditer(text) if any(w in lowered for w in SENSITIVE_WORDS) else ():
-        for m in CANDIDATE.finditer(text, max(word.end(), reach), word.end() + NEARBY + 512):
-            if m.start() > word.end() + NEARBY:
-                break
+        for start in START.finditer(text, max(word.end(), reach), word.end() + NEARBY + 16):
+            if start.start() < reach or not (m := CANDIDATE.match(text, start.start())):
+                continue
             reach = m.end()
             while at < len(base) and base[at][2] <= m.start():
                 at += 1
