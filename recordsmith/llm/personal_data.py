@@ -17,7 +17,18 @@ DIGIT_RUN = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){%d,%d}+(?![ -]?[0-9])"
 CARD = DIGIT_RUN % (15, 18)
 SHORT_CARD = DIGIT_RUN % (12, 14)
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
+
+# Characters of an account number by country. What follows one may look like more of it: a currency, a capitalised word.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2}(?! [A-Z]{2}[0-9]{2}))(?:%s)(?![A-Za-z0-9])" % "|".join(
+    rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}+" for size, codes in IBAN_COUNTRIES.items())
 
 # Words that often stand before the data itself.
 CONTEXT = {
@@ -95,7 +106,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Returns ``key`` and ``spans``, an array of (kind, start, end, score) by kind,
     then start, in characters, end exclusive. Kinds: ``email``, ``ip`` (parts up
     to 255), ``card`` (16 to 19 digits that pass Luhn) and ``phone`` (a plus sign
-    and 8 to 15 digits) are always reported; ``iban`` (mod-97) and
+    and 8 to 15 digits) are always reported; ``iban`` (its country's
+    length, mod-97) and
     ``short_card`` (13 to 15 digits that pass Luhn) only from a score of 0.7,
     which for the latter takes a context word. A null or empty text has no
     spans; repeated rows stay repeated; other columns are not read.
