@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from recordsmith.llm import personal_data, secret_scan
 from recordsmith.llm.bpe import encode_texts
+from recordsmith.llm.conversation_trie import member_digests, prefix_trie
+from recordsmith.llm.decontaminate import find_benchmark_passages
 from recordsmith.llm.exact_dedup import find_exact_duplicates
 from recordsmith.llm.mixing import mix_to_weights
 from recordsmith.llm.near_dedup import find_near_duplicates
 from recordsmith.llm.quality import fit_quality, score_quality
+from recordsmith.llm.resample import draw_like
 from recordsmith.llm.token_files import read_token_files, write_token_files
 from recordsmith.llm.url_trust import judge_urls
 from recordsmith.llm.vector_search import nearest_by_inner_product
@@ -106,3 +109,28 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learnt from the labelled ones."""
     docs = read_table(spark, folder, "documents")
     return score_quality(docs, fit_quality(docs, read_table(spark, folder, "labels")))
+
+
+def shared_prefixes(turns: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every shared beginning of the conversations in ``turns``, what it saves, and a digest of those that end there.
+
+    ``keys`` names all conversations, also those without turns.
+    """
+    nodes, ends = prefix_trie(turns, keys)
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(member_digests(ends), "node", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", nobody)).drop("node")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat passages of the benchmark, and the items they come from."""
+    found = find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("matches", F.lit(0).cast("long"), lambda n, m: n + m["end"] - m["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def drawn_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark."""
+    return draw_like(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10, seed=2024)

@@ -44,14 +44,14 @@ class TextEncoder:
         pa.default_memory_pool().release_unused()
 
 
-def in_small_batches(keys: Iterable, texts: Iterable[str | None]) -> Iterator[tuple[list, list[str]]]:
-    """Group rows so that a group holds about ``BATCH_CHARS`` characters; null texts become empty."""
+def in_small_batches(keys: Iterable, texts: Iterable[str | None], chars: int = BATCH_CHARS) -> Iterator[tuple[list, list[str]]]:
+    """Group rows so that a group holds about ``chars`` characters; null texts become empty."""
     some_keys, some_texts, size = [], [], 0
     for key, text in zip(keys, texts):
         some_keys.append(key)
         some_texts.append(text or "")
         size += len(text or "") + 1
-        if size >= BATCH_CHARS:
+        if size >= chars:
             yield some_keys, some_texts
             some_keys, some_texts, size = [], [], 0
     if some_keys:
