@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsmith.session import cut_lineage
+from recordsmith.session import workspace_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,20 +17,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours of a node below the smallest of them, first the larger ones, then
     the smaller ones, until all edges lead to roots. The number of rounds grows
     with the logarithm of a component's width. Smallest neighbours are
-    aggregated before they move, so a node may have any number of neighbours.
+    aggregated before they move, and stored, so that Spark can split the edges
+    of a hub over several tasks when it joins them.
     """
     pairs = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    pairs = cut_lineage(pairs)
-    before = None
+    spark, folder, before = edges.sparkSession, f"{workspace_dir(edges.sparkSession)}/components-{uuid.uuid4().hex}", None
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        """Written and read again: a checkpoint would keep what the optimizer knows of all rounds, which slows it down."""
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    pairs, nth = stored(pairs, "edges"), 0
     while True:
+        nth += 1
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), f"least-{nth}")
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
         kept = pairs.join(least, "a").select("a", F.col("low").alias("b")).filter("a <> b")
         pairs = larger.union(kept).distinct()
         lowest = pairs.groupBy("a").agg(F.min("b").alias("low"))
         smaller = pairs.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
-        pairs = cut_lineage(smaller.union(lowest.select("a", F.col("low").alias("b"))).distinct())
+        pairs = stored(smaller.union(lowest.select("a", F.col("low").alias("b"))).distinct(), f"pairs-{nth}")
         state = pairs.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
         if state == before:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -5,7 +5,8 @@ are. Every tree of the forest sorts all nodes by its own run of MinHash values;
 neighbours in that order that share a long enough prefix are candidates. Where
 few nodes share a prefix all of them meet; in a dense region the window holds
 those with the longest common prefix, so depth adapts to the region. Candidates
-are confirmed on their full shingle sets.
+whose sketches are alike are confirmed on their full shingle sets: for each node
+a few of its nearest first, then those that are still in different components.
 
 Runs of equal prefixes that are longer than the window are finished afterwards:
 every two of their nodes that are not in one component yet are compared by a
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 
 from recordsmith.llm.components import connected_components
 from recordsmith.llm.small import broadcast_if_small
-from recordsmith.llm.token_cache import key_array, keyed, keyed_batches
+from recordsmith.llm.token_cache import hand_back_memory, key_array, keyed, keyed_batches
 from recordsmith.session import cut_lineage
 
 SHINGLE = 5
@@ -41,7 +42,8 @@ TREES = 16
 DEPTH = 8
 LEAST_DEPTH = 3
 WINDOW = 8
-CELL = 500  # nodes on either side of one comparison
+NEAREST = 4  # candidates of a node that are confirmed first
+CELL = 2000  # nodes on either side of one comparison
 CELL_SHINGLES = 1_000_000
 ALIKE = 70  # of 128 sketch bytes; a pair at the similarity limit has fewer with a probability of about 1e-7
 WORDS_KEPT = 50_000
@@ -112,6 +114,7 @@ def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 pa.array(signatures, pa.binary()), pa.array([s and s[3::4] for s in signatures], pa.binary()),
             ], names=schema.names)
+        hand_back_memory()
 
     return rows.mapInArrow(describe, schema)
 
@@ -221,41 +224,76 @@ def _full_sets(named: DataFrame, classes: DataFrame, docs: DataFrame, key: str,
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for column in (batch.column(0).slice(i, 256) for i in range(0, batch.num_rows, 256)):
+            for column in (batch.column(0).slice(i, 128) for i in range(0, batch.num_rows, 128)):
                 found = [shingle_set(t.as_py() or "") for t in column]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()), pa.array([s.tobytes() for s in found], pa.binary()),
                 ], names=["node", "shingles"])
+        hand_back_memory()
 
     return texts.mapInArrow(sets, "node binary, shingles binary")
 
 
+def _alike(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose sketches are alike, with ``likeness`` (equal bytes), stored."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, TREES * DEPTH) for i in (2, 3))
+            likeness = pa.array(np.count_nonzero(left == right, axis=1), pa.int32())
+            found = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), likeness], names=["a", "b", "likeness"])
+            yield found.filter(pc.greater_equal(likeness, ALIKE))
+
+    sketch = lambda name: nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"of_{name}"))
+    both = pairs.join(sketch("a"), "a").join(sketch("b"), "b").select("a", "b", "of_a", "of_b")
+    return cut_lineage(both.mapInArrow(compare, "a binary, b binary, likeness int"))
+
+
 def _confirmed(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """The pairs whose full shingle sets are similar enough, stored."""
     full = sets_of(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(left.as_py(), np.uint64), np.frombuffer(right.as_py(), np.uint64)
+                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 similar.append(100 * common >= SIMILAR * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        hand_back_memory()
 
     both = (
         pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
     )
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a binary, b binary")
+    return cut_lineage(both.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a binary, b binary"))
+
+
+def _joined(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``root`` of the components that the similar ones among ``pairs`` make."""
+    both = pairs.select("a", "b", "likeness").union(pairs.select("b", "a", "likeness"))
+    nearest = both.groupBy("a", F.pmod(F.xxhash64("b"), F.lit(NEAREST)).alias("part")).agg(F.max(F.struct("likeness", "b")).alias("best"))
+    first = cut_lineage(nearest.select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct())
+    roots = connected_components(_confirmed(first, sets_of))
+    root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+    apart = (
+        pairs.join(first, ["a", "b"], "left_anti").join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
+        .filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    )
+    apart = cut_lineage(apart)
+    if apart.isEmpty():
+        return roots
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_confirmed(apart, sets_of)))
 
 
 def _linked(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``root`` for every node with similar ones that is not the root of its component."""
     found = cut_lineage(_candidates(nodes))
-    links = cut_lineage(_confirmed(found.filter("a is not null").select("a", "b"), sets_of))
-    roots = connected_components(links)
-    n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    pairs = _alike(found.filter("a is not null").select("a", "b"), nodes)
+    roots = _joined(pairs, sets_of)
+    close = pairs.filter(F.col("likeness") >= SIMILAR * TREES * DEPTH // 100)
+    n_links = cut_lineage(close.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links")))
     run = ["tree", "run"]
     runs = broadcast_if_small(found.filter("run is not null").select(run).distinct())
     in_runs = cut_lineage(_by_tree(nodes).join(runs, run).select(*run, "node"))

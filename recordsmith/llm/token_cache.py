@@ -7,6 +7,7 @@ worker encodes a chunk once and joins cached ids.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -18,6 +19,14 @@ CACHED_CHUNKS = 300_000
 BATCH_CHARS = 1_000_000
 
 
+def hand_back_memory() -> None:
+    """Return free memory to the system at the end of a task, as the worker process stays for others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -41,7 +50,7 @@ class TextEncoder:
     def forget(self) -> None:
         """Empty the cache and hand free memory back, as the worker process goes on to other tasks."""
         self._ids = {"": b""}
-        pa.default_memory_pool().release_unused()
+        hand_back_memory()
 
 
 def in_small_batches(keys: Iterable, texts: Iterable[str | None], chars: int = BATCH_CHARS) -> Iterator[tuple[list, list[str]]]:
