@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsmith.llm.token_cache import key_array
+from recordsmith.llm.token_cache import hand_back_memory
 
-LABELLED = 4000  # labelled documents that the models see at most
+LABELLED = 4000  # labelled documents that the models see at most, unless told otherwise
 UNLABELLED = 4000  # further documents that they may label for each other
 HELD_BACK = 4  # every so many labelled documents are kept for calibration
 ROUNDS = 3
@@ -180,14 +180,18 @@ def _in_order(seen: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-                names: Sequence[str] = ("lang", "source")) -> QualityModel | None:
-    """Fit on at most ``LABELLED`` labelled and ``UNLABELLED`` other documents, chosen by the hash of their key."""
+                names: Sequence[str] = ("lang", "source"), most_labelled: int = LABELLED, most_others: int = UNLABELLED) -> QualityModel | None:
+    """Fit on at most ``most_labelled`` labelled and ``most_others`` other documents, chosen by the hash of their key.
+
+    Of rows with equal keys one is used. Null keys, and labels other than 0 and
+    1, take no part. None if either label is missing among those chosen.
+    """
     order = [F.xxhash64("key"), F.col("key")]
     known = labels.select(labels[key].alias("key"), labels[label].cast("double").alias("label")).filter("key is not null and label in (0, 1)")
     known = known.groupBy("key").agg(F.min("label").alias("label"))
-    some = known.orderBy(*order).limit(LABELLED)
+    some = known.orderBy(*order).limit(most_labelled)
     others = docs.select(docs[key].alias("key")).filter("key is not null").join(known, "key", "left_anti").distinct()
-    sample = some.union(others.orderBy(*order).limit(UNLABELLED).withColumn("label", F.lit(None).cast("double")))
+    sample = some.union(others.orderBy(*order).limit(most_others).withColumn("label", F.lit(None).cast("double")))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,7 +199,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
             yield pa.RecordBatch.from_arrays(
                 [batch.column(3), *[pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)]], names=["label", "content", "layout"])
 
-    chosen = _rows(docs, key, text, names).join(F.broadcast(sample), "key").select("key", "text", "names", "label")
+    chosen = _rows(docs, key, text, names).join(F.broadcast(sample), "key")
+    chosen = chosen.groupBy("key").agg(F.min(F.struct("text", "names", "label")).alias("row")).select("key", "row.*")
     seen = chosen.mapInArrow(measure, "label double, content binary, layout binary").toArrow()
     if not seen.num_rows:
         return None
@@ -228,23 +233,23 @@ def score_quality(docs: DataFrame, model: QualityModel | None, key: str = "doc_i
             for i, content, layout in _features_of(batch.column(1), batch.column(2)):
                 scores[:, i : i + 1] = model.judge(content[None], layout[None])
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, scores)], names=schema.names)
+        hand_back_memory()
 
     return rows.mapInArrow(judge, schema).withColumn("kept", F.col("quality") >= 0.5)
 
 
 def keep_good(docs: DataFrame, model: QualityModel | None, key: str = "doc_id", text: str = "text",
               names: Sequence[str] = ("lang", "source")) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``score_quality`` keeps."""
+    """The rows of ``docs``, with all their columns, that ``score_quality`` keeps.
+
+    Without a model all rows stay. Null and empty texts are judged like others,
+    and repeated rows alike. Only the text and the metadata go to the workers.
+    """
     if model is None:
         return docs
-    columns = docs.columns
-    place = 1 + columns.index(text)  # read where it stands, as long texts are costly to send twice
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [model.judge(a[None], b[None])[2][0] >= 0.5 for _, a, b in _features_of(batch.column(place), batch.column(0))]
-            rows = pa.RecordBatch.from_arrays(batch.columns[1:], names=columns)
-            yield rows.filter(pa.array(kept, pa.bool_()))
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array, all_names: pa.Array) -> pa.Array:
+        return pa.array([bool(model.judge(a[None], b[None])[2][0] >= 0.5) for _, a, b in _features_of(texts, all_names)], pa.bool_())
 
-    labels = F.array(*[docs[n].cast("string") for n in names]).alias("names")
-    return docs.select(labels, *[docs[c].alias(f"column{i}") for i, c in enumerate(columns)]).mapInArrow(judge, docs.schema)
+    return docs.filter(good(docs[text].cast("string"), F.array(*[docs[n].cast("string") for n in names])))
