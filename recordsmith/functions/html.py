@@ -1,8 +1,9 @@
 """One-pass extraction of the parts of a fetched web page that the listing jobs use.
 
 Regular expressions cannot follow nested or implicitly closed elements, so each
-page is walked once by the standard library's HTML tokenizer inside an
-Arrow-batched pandas UDF. The walk returns, per page:
+page is walked once inside an Arrow-batched pandas UDF. The walk reads every
+character once and knows the open elements by name, so broken or hostile pages
+take no longer than others of their length. It returns, per page:
 
 * ``links``: the ``href`` of every ``<a>`` element, in document order, with
   entities decoded and surrounding white space removed; comments and script
@@ -12,20 +13,24 @@ Arrow-batched pandas UDF. The walk returns, per page:
   JSON object of text values (a repeated key keeps its last value), or NULL;
 * ``items``: the cleaned text of each ``<li>`` in the first ``div`` of class
   ``card aviso-datos`` (an ``<li>`` ends at the next ``<li>`` or at the end of
-  its list), or NULL when there is no such div;
+  its list; items nested more than 100 deep belong to the item around them), or
+  NULL when there is no such div;
 * ``description``: the cleaned text of the second ``div.span8`` less its first
   11 characters; ``location_address``: the first ``div`` of class
   ``card location`` less its first 9 characters; NULL when absent.
 
 Cleaning deletes tabs, carriage returns and line breaks, then trims white space. Element text
-includes the text of nested elements.
+includes the text of nested elements. A page that ends inside a tag or a comment
+ends before it.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from html.parser import HTMLParser
+from collections import defaultdict
+from collections.abc import Callable
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -70,96 +75,147 @@ def clean_text(text: str) -> str:
     return text.translate(_BREAKS).strip()
 
 
-class _PageWalker(HTMLParser):
+_TAG_NAME = re.compile(r"[a-zA-Z][^\s/>\x00]*+")
+_END_TAG_NAME = re.compile(r"</\s*+([a-zA-Z][^\s/>\x00]*+)")
+_ATTRIBUTE = re.compile(r"[\s/]*+(=?[^\s/>=]*+)\s*+(=*+)\s*+")
+_BARE_VALUE = re.compile(r"[^\s>]*+")
+_COMMENT_END = re.compile(r"--\s*+>")
+_RAW_TEXT_END = {name: re.compile(rf"</\s*+{name}\s*+>", re.IGNORECASE) for name in ("script", "style")}
+DEEPEST_ITEM = 100
+
+
+def _attributes(html: str, at: int) -> tuple[dict[str, str | None], int, bool] | None:
+    """Attributes of a start tag from the end of its name, where it ends, and whether it closes itself.
+
+    The first of equal names counts. None if the page ends inside the tag.
+    """
+    found: dict[str, str | None] = {}
+    while True:
+        start, part = at, _ATTRIBUTE.match(html, at)
+        at = part.end()
+        if at == len(html):
+            return None
+        if not part[1]:
+            return found, at + 1, at > start and html[at - 1] == "/"
+        value = None
+        if part[2] and html[at] in "\"'":
+            end = html.find(html[at], at + 1)
+            if end < 0:
+                return None
+            value, at = html[at + 1 : end], end + 1
+        elif part[2]:
+            value = _BARE_VALUE.match(html, at)[0]
+            at += len(value)
+        found.setdefault(part[1].lower(), value and unescape(value))
+
+
+class _PageWalker:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.links: list[str] = []
         self.scripts: list[str] = []
         self.items: list[str] | None = None
         self.span8: list[str] = []
         self.location: str | None = None
-        self._stack: list[tuple[str, list]] = []  # (tag, buffers opened by this element)
-        self._open: list[list] = []  # buffers receiving text
+        self._text: list[str] = []
+        # Open elements: name, place in the text, and what takes their text.
+        self._open: list[tuple[str, int, list[Callable[[str], None]]]] = []
+        self._places: dict[str, list[int]] = defaultdict(list)  # in _open, by name
         self._features_done = False
         self._in_features = False
         self._location_done = False
 
-    # element bookkeeping ------------------------------------------------------------
-    def _push(self, tag: str, buffers: list) -> None:
-        self._stack.append((tag, buffers))
-        self._open.extend(buffers)
-
-    def _pop_to(self, index: int) -> None:
-        while len(self._stack) > index:
-            tag, buffers = self._stack.pop()
-            for buf in buffers:
-                # buffers are compared by identity: two may hold equal text
-                self._open = [b for b in self._open if b is not buf]
-                buf[0]("".join(buf[1:]))
-
-    def _find_open(self, tag: str, stop: tuple[str, ...] = ()) -> int:
-        for i in range(len(self._stack) - 1, -1, -1):
-            t = self._stack[i][0]
-            if t == tag:
-                return i
-            if t in stop:
-                return -1
-        return -1
-
-    # tokenizer callbacks -------------------------------------------------------------
-    def handle_starttag(self, tag, attrs):
-        attrs_d = {}
-        for k, v in attrs:
-            attrs_d.setdefault(k, v)
-        if tag == "a" and "href" in attrs_d:
-            self.links.append((attrs_d["href"] or "").strip())
+    def _close_to(self, place: int) -> None:
+        while len(self._open) > place:
+            tag, start, takers = self._open.pop()
+            self._places[tag].pop()
+            for take in takers:
+                take("".join(self._text[start:]))
+
+    def _last(self, tag: str) -> int:
+        places = self._places[tag]
+        return places[-1] if places else -1
+
+    def _start(self, tag: str, attrs: dict[str, str | None]) -> None:
+        if tag == "a" and "href" in attrs:
+            self.links.append((attrs["href"] or "").strip())
         if tag in _VOID:
             return
-        if tag == "li":
-            i = self._find_open("li", stop=("ul", "ol"))
-            if i >= 0:
-                self._pop_to(i)
-        buffers = []
+        if tag == "li" and self._last("li") > max(self._last("ul"), self._last("ol")):
+            self._close_to(self._last("li"))
+        takers: list[Callable[[str], None]] = []
         if tag == "div":
-            if not self._features_done and not self._in_features and _has_class(attrs_d, FEATURES_CLASS):
+            if not self._features_done and not self._in_features and _has_class(attrs, FEATURES_CLASS):
                 self._in_features = True
                 self.items = []
-                buffers.append([self._end_features])
-            if _has_class(attrs_d, DESCRIPTION_CLASS) and len(self.span8) < 2:
+                takers.append(self._end_features)
+            if _has_class(attrs, DESCRIPTION_CLASS) and len(self.span8) < 2:
                 slot = len(self.span8)
                 self.span8.append("")
-                buffers.append([lambda text, s=slot: self.span8.__setitem__(s, text)])
-            if not self._location_done and _has_class(attrs_d, LOCATION_CLASS):
+                takers.append(lambda text: self.span8.__setitem__(slot, text))
+            if not self._location_done and _has_class(attrs, LOCATION_CLASS):
                 self._location_done = True
-                buffers.append([lambda text: setattr(self, "location", text)])
-        elif tag == "li" and self._in_features:
-            slot = len(self.items)  # an outer item comes before those nested in it
+                takers.append(lambda text: setattr(self, "location", text))
+        elif tag == "li" and self._in_features and len(self._places["li"]) < DEEPEST_ITEM:
+            place = len(self.items)  # an outer item comes before those nested in it
             self.items.append("")
-            buffers.append([lambda text, s=slot: self.items.__setitem__(s, clean_text(text))])
-        elif tag == "script" and attrs_d.get("type") == "text/javascript":
-            buffers.append([self.scripts.append])
-        self._push(tag, buffers)
+            takers.append(lambda text: self.items.__setitem__(place, clean_text(text)))
+        elif tag == "script" and attrs.get("type") == "text/javascript":
+            takers.append(self.scripts.append)
+        self._places[tag].append(len(self._open))
+        self._open.append((tag, len(self._text), takers))
+
+    def _end(self, tag: str) -> None:
+        if self._places[tag]:
+            self._close_to(self._last(tag))
 
     def _end_features(self, _text: str) -> None:
         self._in_features = False
         self._features_done = True
 
-    def handle_endtag(self, tag):
-        i = self._find_open(tag)
-        if i >= 0:
-            self._pop_to(i)
-
-    def parse_marked_section(self, i, report=1):
-        """Skip ``<![...>`` up to its end, as browsers do."""
-        return self.rawdata.find(">", i) + 1 or -1
-
-    def handle_data(self, data):
-        for buf in self._open:
-            buf.append(data)
-
-    def finish(self) -> None:
-        self.close()
-        self._pop_to(0)
+    def _tag(self, html: str, at: int) -> int | None:
+        """Read the start tag at ``at`` and any raw text in it; where to go on, or None at the end of the page."""
+        name = _TAG_NAME.match(html, at + 1)
+        found = _attributes(html, name.end())
+        if found is None:
+            return None
+        attrs, at, closed = found
+        tag = name[0].lower()
+        self._start(tag, attrs)
+        if closed:
+            self._end(tag)
+        elif tag in _RAW_TEXT_END:
+            end = _RAW_TEXT_END[tag].search(html, at)
+            if end is None:
+                return None
+            self._text.append(html[at : end.start()])
+            return end.start()
+        return at
+
+    def walk(self, html: str) -> None:
+        at: int | None = 0
+        while at is not None and at < len(html):
+            tag = html.find("<", at)
+            text_end = len(html) if tag < 0 else tag
+            if text_end > at:
+                self._text.append(unescape(html[at:text_end]))
+            if tag < 0:
+                break
+            after = html[tag + 1 : tag + 2]
+            if after.isascii() and after.isalpha():
+                at = self._tag(html, tag)
+            elif after in ("/", "!", "?"):
+                if html.startswith("<!--", tag):
+                    end = _COMMENT_END.search(html, tag + 4)
+                    at = end and end.end()
+                    continue
+                end_tag = _END_TAG_NAME.match(html, tag)
+                at = html.find(">", tag) + 1 or None
+                if end_tag and at:
+                    self._end(end_tag[1].lower())
+            else:
+                self._text.append("<")
+                at = tag + 1
+        self._close_to(0)
 
 
 def payload_json(scripts: list[str]) -> str | None:
@@ -199,8 +255,7 @@ def page_parts_of(html: str | None) -> dict | None:
     if html is None:
         return None
     walker = _PageWalker()
-    walker.feed(html)
-    walker.finish()
+    walker.walk(html)
     description = None
     if len(walker.span8) >= 2:
         description = clean_text(walker.span8[1])[DESCRIPTION_SKIP:]

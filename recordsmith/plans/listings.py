@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordsmith.functions.html import page_parts
+from recordsmith.session import cut_lineage, workspace_dir
 from recordsmith.sources.delimited import read_delimited, write_delimited
 from recordsmith.sources.tables import publish_table, read_table, tables_root
 
@@ -580,3 +581,69 @@ def search_pages_of(pages: DataFrame) -> DataFrame:
 def search_page_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Each search index page known from URLs or links, fetched or not, with the gap before it."""
     return search_pages_of(_pages(spark, base))
+
+
+# --- listings of each search ---------------------------------------------------------------
+
+SEARCHES = [(building, transaction) for building in ("house", "appartment") for transaction in ("rent", "sale")]
+RESULT_PAGE_PATTERN = r"^(.*?)(?:-pagina-([0-9]+))?\.html\z"  # prefix of the search, number from the second page on
+
+
+def _search_prefixes(spark: SparkSession) -> DataFrame:
+    """The searches with the path that their result pages start with."""
+    searches = spark.createDataFrame(SEARCHES, "building_type string, transaction_type string")
+    return search_urls(searches, F.lit("")).withColumnRenamed("transaction_type", "search_transaction")
+
+
+def followed_searches(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listings that each search leads to, and its result pages that could not be followed.
+
+    Listings: ``building_type``, ``search_transaction``, ``url`` and the 18
+    listing fields, a row for each search and listing however often it is
+    linked. Missing result pages: ``url`` and ``page`` of those up to the last
+    known page of a search whose latest fetch is not usable, or that were never
+    fetched. Every usable page is parsed once.
+    """
+    url = F.col("url")
+    origin = url_origin(url)
+    linked = F.transform(F.filter("p.links", lambda h: h.rlike(LISTING_HREF_PATTERN)), lambda h: F.concat(origin, h))
+    path = url_path(url)
+    facts = cut_lineage(parse_pages(ok_pages(pages)).select(
+        "url", F.regexp_extract(path, RESULT_PAGE_PATTERN, 1).alias("search_prefix"),
+        F.regexp_extract(path, RESULT_PAGE_PATTERN, 2).alias("number"), F.array_distinct(linked).alias("linked"),
+        F.when(is_listing_url(url), listing_struct(F.col("p"))).alias("fields"),
+    ))
+    prefixes = _search_prefixes(pages.sparkSession)
+    results = facts.join(F.broadcast(prefixes), "search_prefix")  # a row for each of the four searches
+    leads = results.select("building_type", "search_transaction", F.explode("linked").alias("url")).distinct()
+    listings = leads.join(facts.select("url", "fields"), "url").select(
+        "building_type", "search_transaction", "url", *[F.col(f"fields.{c}").alias(c) for c in LISTING_COLUMNS])
+
+    number = F.coalesce(F.col("number").try_cast("int"), F.lit(1))
+    last_pages = results.groupBy(origin.alias("origin"), "building_type", F.col("search_transaction").alias("transaction_type")).agg(F.max(number).alias("last"))
+    expected = paginate_urls(search_urls(last_pages, "origin"), F.greatest("last", F.lit(1)))
+    return listings, expected.join(facts, "url", "left_anti").select("building_type", "transaction_type", "page", "url")
+
+
+def export_searches(listings: DataFrame, folder: str) -> None:
+    """Write the listings of each search as one delimited file, header first, into a folder of its own.
+
+    A search without listings gets the header alone.
+    """
+    for building, transaction in SEARCHES:
+        own = listings.filter((F.col("building_type") == building) & (F.col("search_transaction") == transaction))
+        export_listings(own.coalesce(1), f"{folder}/{building}-{transaction}")
+
+
+def listings_per_search(spark: SparkSession, base: str) -> DataFrame:
+    """Follow each search to its listings and write them as one file per search.
+
+    Files are written to a new folder ``exports/searches-...`` of the workspace,
+    and the result pages still to be fetched beside them as ``not-followed``.
+    """
+    listings, missing = followed_searches(_pages(spark, base))
+    listings = cut_lineage(listings)
+    folder = f"{workspace_dir(spark)}/exports/searches-{uuid.uuid4().hex}"
+    export_searches(listings, folder)
+    write_delimited(missing, f"{folder}/not-followed")
+    return listings

@@ -10,6 +10,7 @@ are built-in column expressions.
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Sequence
 
@@ -46,7 +47,7 @@ SPLIT_MODULUS = 10007
 TRAIN_PERCENT = 80
 
 
-def train_flag(key: Column | str, percent: int = TRAIN_PERCENT, seed: int = SPLIT_SEED) -> Column:
+def train_flag(key: Column | str, percent: float = TRAIN_PERCENT, seed: int = SPLIT_SEED) -> Column:
     """True for training rows: an integer hash of the key against a percentage."""
     k = F.col(key) if isinstance(key, str) else key
     bucket = ((k * F.lit(SPLIT_MULTIPLIER) + F.lit(seed)) % F.lit(SPLIT_MODULUS)) % F.lit(100)
@@ -165,16 +166,16 @@ def model_predictions(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def formula(target: Column, intercept: Column, coefficients: Column, predictors: Column, r2: Column) -> Column:
+    """``target~ b0 + b1*x1 + b2*x2`` then a line ``R2:r2``; numbers to 6 places, shortest form."""
+    terms = F.zip_with(coefficients, predictors, lambda b, x: F.concat(F.lit(" + "), short_decimal(b), F.lit("*"), x))
+    return F.concat(target, F.lit("~ "), short_decimal(intercept), F.array_join(terms, ""), F.lit("\nR2:"), short_decimal(r2))
+
+
 def render_models(models: DataFrame, target: str = TARGET) -> DataFrame:
-    """``target~ b0 + b1*x`` then a line ``R2:r2``; numbers to 6 places, shortest form."""
-    return models.select(
-        "predictor",
-        F.concat(
-            F.lit(f"{target}~ "), short_decimal(F.col("intercept")), F.lit(" + "),
-            short_decimal(F.col("slope")), F.lit("*"), F.col("predictor"),
-            F.lit("\nR2:"), short_decimal(F.col("r2")),
-        ).alias("report"),
-    )
+    """``predictor`` and ``report`` (see ``formula``) of models of one predictor each."""
+    report = formula(F.lit(target), F.col("intercept"), F.array("slope"), F.array("predictor"), F.col("r2"))
+    return models.select("predictor", report.alias("report"))
 
 
 def model_report(spark: SparkSession, base: str) -> DataFrame:
@@ -184,6 +185,12 @@ def model_report(spark: SparkSession, base: str) -> DataFrame:
 
 # --- loading a dataset folder -----------------------------------------------------------
 
+def read_parameters(spark: SparkSession, folder: str) -> dict:
+    """The settings in ``parameters.json`` of a dataset folder."""
+    row = spark.read.option("multiLine", "true").json(f"{folder.rstrip('/')}/parameters.json").first()
+    return json.loads(json.dumps(row.asDict(recursive=True)))
+
+
 def load_dataset(spark: SparkSession, folder: str, key: str | None = None) -> tuple[DataFrame, dict]:
     """Load ``data.csv`` (header) and ``parameters.json`` from a dataset folder.
 
@@ -194,8 +201,7 @@ def load_dataset(spark: SparkSession, folder: str, key: str | None = None) -> tu
     ``target_name`` added).
     """
     folder = folder.rstrip("/")
-    params_row = spark.read.option("multiLine", "true").json(f"{folder}/parameters.json").first()
-    params = json.loads(json.dumps(params_row.asDict(recursive=True)))
+    params = read_parameters(spark, folder)
     raw = spark.read.option("header", "true").option("inferSchema", "false").csv(f"{folder}/data.csv")
     header = raw.columns
     xs = [header[i] for i in params["predictor_vars"]]
@@ -207,3 +213,36 @@ def load_dataset(spark: SparkSession, folder: str, key: str | None = None) -> tu
     params["predictor_names"] = xs
     params["target_name"] = y
     return complete_rows(typed, [*xs, y]), params
+
+
+def _split_key(header: Sequence[str], params: dict) -> str | None:
+    """The first column, unless the model uses it."""
+    return None if 0 in [*params["predictor_vars"], params["dependent_var"]] else header[0]
+
+
+def folder_models(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Select, test and report a model for each dataset folder.
+
+    Everything comes from the folder: ``data.csv`` with a header, and in
+    ``parameters.json`` the name, the positions of predictors and target, the
+    training fraction and the seed of the split. Rows are split by the first
+    column, a whole number; if the model uses that column, by a hash of the
+    values. Rows with a missing, NaN or infinite value in a column of the model
+    are left out. The model is the one of highest adjusted R2 on the path of
+    backward elimination from all predictors.
+    """
+    rows = []
+    for folder in folders:
+        header = spark.read.option("header", "true").csv(f"{folder.rstrip('/')}/data.csv").columns
+        key = _split_key(header, read_parameters(spark, folder))
+        data, params = load_dataset(spark, folder, key)
+        xs, y = params["predictor_names"], params["target_name"]
+        finite = functools.reduce(lambda a, b: a & b, [F.abs(c) < float("inf") for c in [*xs, y]])
+        split_by = F.col(key) if key else F.pmod(F.xxhash64(*xs, y), F.lit(SPLIT_MODULUS))
+        is_train = train_flag(split_by, 100 * params["training_fraction"], params["seed"])
+        train, test = split_moments(data.filter(finite).withColumn("is_train", is_train), xs, y)
+        best, test_r2 = select_by_adjusted(train, test, xs, y)
+        rows.append((params["name"], y, train.n, test.n if test else 0, len(best.predictors), *model_row(best), test_r2))
+    models = spark.createDataFrame(rows, f"dataset string, target string, n_train long, n_test long, size int, {MODEL_SCHEMA}, test_r2 double")
+    report = formula(F.col("target"), F.col("intercept"), F.col("coefficients"), F.col("predictors"), F.col("r2"))
+    return models.withColumn("report", report).drop("target")

@@ -141,3 +141,49 @@ def test_load_dataset_resolves_positions(spark, tmp_path):
     rows, params = regression.load_dataset(spark, str(folder), key="id")
     assert params["predictor_names"] == ["a", "b"] and params["target_name"] == "y"
     assert sorted(tuple(r) for r in rows.collect()) == [(1, 1.5, 2.0, 3.0), (3, 4.0, 5.0, 6.0)]
+
+
+def _selected(data, xs, y, train):
+    """Names, coefficients and both R2 of the best model on the elimination path, by solving each one on its rows."""
+    def solved(names):
+        a = np.hstack([np.ones((train.sum(), 1)), data.loc[train, names].to_numpy()])
+        beta, *_ = np.linalg.lstsq(a, data.loc[train, y].to_numpy(), rcond=None)
+        r2 = [1 - ((part[y] - beta[0] - part[names] @ beta[1:]) ** 2).sum() / ((part[y] - part[y].mean()) ** 2).sum() for part in (data[train], data[~train])]
+        return names, beta, *r2
+
+    path = [solved(list(xs))]
+    while len(path[-1][0]) > 1:
+        path.append(max((solved([x for x in path[-1][0] if x != out]) for out in path[-1][0]), key=lambda m: m[2]))
+    return max(path, key=lambda m: m[2] - (1 - m[2]) * len(m[0]) / (train.sum() - len(m[0]) - 1))
+
+
+@pytest.mark.parametrize("positions, target, fraction", [([1, 2, 3, 4], 5, 0.7), ([3], 5, 0.57)])
+def test_a_dataset_folder_says_how_to_model_it(spark, tmp_path, positions, target, fraction):
+    pick = np.random.default_rng(len(positions))
+    data = pd.DataFrame(pick.normal(size=(900, 4)), columns=list("abcd"))
+    data.insert(0, "row", range(900))
+    data["y"] = 2 * data.a - 3 * data.c + 5 + pick.normal(size=900)
+    (tmp_path / "parameters.json").write_text(json.dumps(
+        {"name": "toy", "predictor_vars": positions, "dependent_var": target, "training_fraction": fraction, "seed": 11}))
+    broken = "900,,1,1,1,1\n901,1,1,Infinity,1,1\n902,1,1,1,1,NaN\n"
+    (tmp_path / "data.csv").write_text(data.to_csv(index=False) + broken)
+    train = (data.row * 7919 + 11) % 10007 % 100 < 100 * fraction
+    xs = [data.columns[i] for i in positions]
+    names, beta, r2, test_r2 = _selected(data, xs, "y", train)
+    got = regression.folder_models(spark, [str(tmp_path)]).first()
+    extra = 1 if 1 not in positions else 0  # the row without a value for a predictor that this model does not have
+    assert (got.dataset, got.n_train + got.n_test, got.size, got.predictors) == ("toy", 900 + extra, len(names), names)
+    if not extra:
+        assert got.n_train == train.sum()
+        assert [got.intercept, *got.coefficients, got.r2, got.test_r2] == pytest.approx([*beta, r2, test_r2], abs=1e-9)
+    terms = "".join(f" + {round(b, 6)}*{x}" for b, x in zip(got.coefficients, got.predictors))
+    assert got.report == f"y~ {round(got.intercept, 6)}{terms}\nR2:{round(got.r2, 6)}"
+
+
+def test_a_folder_whose_first_column_is_a_predictor_is_split_by_its_values(spark, tmp_path):
+    (tmp_path / "parameters.json").write_text(json.dumps(
+        {"name": "keyless", "predictor_vars": [0], "dependent_var": 1, "training_fraction": 0.5, "seed": 3}))
+    (tmp_path / "data.csv").write_text("x,y\n" + "".join(f"{i / 7},{2 * i / 7 + 1}\n" for i in range(400)))
+    got = regression.folder_models(spark, [str(tmp_path)]).first()
+    assert got.n_train + got.n_test == 400 and 100 < got.n_train < 300
+    assert got.report == "y~ 1.0 + 2.0*x\nR2:1.0"
