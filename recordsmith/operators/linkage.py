@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsmith.functions.minhash import with_band_keys
-from recordsmith.functions.similarity import token_set_score, token_sort_score, tokens
+from recordsmith.functions.similarity import highest_set_score, letter_counts, ratio_udf, set_form, set_form_score, sorted_text, tokens
 from recordsmith.session import cut_lineage
 
 TRIPLE = ["business_name", "business_address", "business_phone_number"]
@@ -64,11 +64,31 @@ def block_sizes(blocks: DataFrame, key: str = "business_postal_code") -> DataFra
     return blocks.groupBy(key, "band").agg(F.count(F.lit(1)).alias("spellings"))
 
 
-def pairs_within(groups: DataFrame, keys: Sequence[str], salt_chunk: int = PAIRS_SALT_CHUNK) -> DataFrame:
+def _forms(name: str, address: str, phone: str) -> Column:
+    """What scoring needs of one spelling: tokens of name and address, the sorted phone, letter counts of the name."""
+    return F.struct(set_form(name).alias("name"), set_form(address).alias("address"), sorted_text(phone).alias("phone"),
+                    letter_counts(set_form(name)).alias("letters"))
+
+
+def with_forms(entities: DataFrame) -> DataFrame:
+    """Spellings with their ``forms``, so that pairs of them need not be split into tokens again."""
+    return entities.withColumn("forms", _forms(*TRIPLE))
+
+
+def pairs_with_forms(pairs: DataFrame) -> DataFrame:
+    """Pairs with the forms of both sides; those made of spellings with forms have them already."""
+    if "forms_left" in pairs.columns:
+        return pairs
+    sides = {f"forms_{s}": _forms(f"name_{s}", f"address_{s}", f"phone_{s}") for s in ("left", "right")}
+    return pairs.withColumns(sides)
+
+
+def pairs_within(groups: DataFrame, keys: Sequence[str], salt_chunk: int = PAIRS_SALT_CHUNK, tasks: int | None = None) -> DataFrame:
     """Each unordered pair of different triples sharing ``keys``: columns ``keys``, ``l``, ``r``.
 
-    ``l`` and ``r`` are structs of the triple, ``l < r`` (field by field, NULL
-    smallest). A group of n triples is dealt by hash into ceil(n / salt_chunk)
+    ``l`` and ``r`` are structs of the triple, and of ``forms`` if the groups
+    have them, ``l < r`` (field by field, NULL smallest). The pairs are made in
+    ``tasks`` tasks, or as many as Spark chooses. A group of n triples is dealt by hash into ceil(n / salt_chunk)
     parts, and every part meets every other in a cell of its own. So no task
     compares more than about ``salt_chunk`` triples with as many others, however
     large the group, and every pair is still produced exactly once.
@@ -78,16 +98,20 @@ def pairs_within(groups: DataFrame, keys: Sequence[str], salt_chunk: int = PAIRS
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(salt_chunk))).cast("int").alias("_salts")
     )
     sized = groups.join(sizes, keys)
-    v = F.struct(*[F.col(c) for c in TRIPLE])
+    v = F.struct(*[F.col(c) for c in TRIPLE], *[c for c in ("forms",) if c in groups.columns])
     own = F.pmod(F.xxhash64(*TRIPLE), F.col("_salts")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     left = sized.select(*keys, v.alias("l"), own.alias("_row"), every.alias("_column"))
     right = sized.select(*keys, v.alias("r"), every.alias("_row"), own.alias("_column"))
-    return left.join(right, [*keys, "_row", "_column"]).filter(F.col("l") < F.col("r")).drop("_row", "_column")
+    cell = [*keys, "_row", "_column"]
+    if tasks:
+        left, right = (side.repartition(tasks, *cell) for side in (left, right))
+    return left.join(right, cell).filter(F.col("l") < F.col("r")).drop("_row", "_column")
 
 
 def flatten_pairs(pairs: DataFrame, key: str) -> DataFrame:
-    """Pair structs ``l`` and ``r`` as the six name/address/phone columns of a pair row."""
+    """Pair structs ``l`` and ``r`` as the six name/address/phone columns of a pair row, and their forms if there are any."""
+    forms = [F.col(f"{s}.forms").alias(f"forms_{name}") for s, name in (("l", "left"), ("r", "right")) if "forms" in pairs.schema[s].dataType.names]
     return pairs.select(
         key, "band",
         F.col("l.business_name").alias("name_left"),
@@ -95,14 +119,14 @@ def flatten_pairs(pairs: DataFrame, key: str) -> DataFrame:
         F.col("l.business_phone_number").alias("phone_left"),
         F.col("r.business_name").alias("name_right"),
         F.col("r.business_address").alias("address_right"),
-        F.col("r.business_phone_number").alias("phone_right"),
+        F.col("r.business_phone_number").alias("phone_right"), *forms,
     )
 
 
 def candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
-                    salt_chunk: int = PAIRS_SALT_CHUNK) -> DataFrame:
+                    salt_chunk: int = PAIRS_SALT_CHUNK, tasks: int | None = None) -> DataFrame:
     """Each unordered pair of different entities in one block, smaller triple on the left."""
-    return flatten_pairs(pairs_within(blocks, [key, "band"], salt_chunk), key)
+    return flatten_pairs(pairs_within(blocks, [key, "band"], salt_chunk, tasks), key)
 
 
 def lsh_candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
@@ -125,14 +149,18 @@ def lsh_candidate_pairs(blocks: DataFrame, key: str = "business_postal_code",
     return flatten_pairs(pairs, key).distinct()
 
 
+def _set_score(field: str) -> Column:
+    return set_form_score(F.col(f"forms_left.{field}"), F.col(f"forms_right.{field}")).alias(f"{field}_score")
+
+
+def _phone_score() -> Column:
+    return ratio_udf(F.col("forms_left.phone"), F.col("forms_right.phone")).alias("phone_score")
+
+
 def field_scores(pairs: DataFrame) -> DataFrame:
     """Add name and address set scores and the phone sort score (0-100 each)."""
-    return pairs.select(
-        "*",
-        token_set_score("name_left", "name_right").alias("name_score"),
-        token_set_score("address_left", "address_right").alias("address_score"),
-        token_sort_score("phone_left", "phone_right").alias("phone_score"),
-    )
+    scored = pairs_with_forms(pairs).select("*", _set_score("name"), _set_score("address"), _phone_score())
+    return scored.drop("forms_left", "forms_right")
 
 
 def weighted_scores(scored: DataFrame, weights=MATCH_WEIGHTS, threshold=MATCH_THRESHOLD,
@@ -165,17 +193,16 @@ def weighted_scores(scored: DataFrame, weights=MATCH_WEIGHTS, threshold=MATCH_TH
 def matching_pairs(pairs: DataFrame, weights=MATCH_WEIGHTS, threshold=MATCH_THRESHOLD) -> DataFrame:
     """The pairs that match, with all their scores.
 
-    Names are scored first. Pairs whose name score is too low for any address
-    and phone to make up for are dropped before those are scored.
+    Pairs whose name score is too low for any address and phone to make up for
+    are dropped: first those whose letters show it, before anything is compared
+    in Python, then by the score itself, before the other fields are scored.
     """
     wn, wa, wp = weights
     least = threshold * (wn + wa + wp) - 100 * (wa + wp)
-    named = pairs.withColumn("name_score", token_set_score("name_left", "name_right")).filter(wn * F.col("name_score") > least)
-    scored = named.select(
-        "*",
-        token_set_score("address_left", "address_right").alias("address_score"),
-        token_sort_score("phone_left", "phone_right").alias("phone_score"),
-    )
+    name = [F.col(f"forms_{side}.{form}") for form in ("name", "letters") for side in ("left", "right")]
+    likely = pairs_with_forms(pairs).filter(wn * highest_set_score(*name) > least)
+    named = likely.select("*", _set_score("name")).filter(wn * F.col("name_score") > least)
+    scored = named.select("*", _set_score("address"), _phone_score()).drop("forms_left", "forms_right")
     return weighted_scores(scored, weights, threshold).filter("match")
 
 

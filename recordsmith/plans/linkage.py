@@ -24,10 +24,12 @@ from recordsmith.operators.linkage import (
     match_edges,
     match_lists,
     matching_pairs,
+    pairs_with_forms,
     representative_map,
     select_representatives,
     split_by_membership,
     weighted_scores,
+    with_forms,
 )
 from recordsmith.plans.quality import report, report_counts
 from recordsmith.sources.delimited import INSPECTION_SCHEMA, read_delimited, write_delimited
@@ -60,9 +62,12 @@ def blocks_of(rows: DataFrame) -> DataFrame:
 
 
 def spread_pairs(pairs: DataFrame, n_pairs: int) -> DataFrame:
-    """``pairs`` dealt over enough tasks for scoring."""
-    parallel = pairs.sparkSession.sparkContext.defaultParallelism
-    return pairs.repartition(max(parallel, int(n_pairs // PAIRS_PER_TASK) + 1))
+    """``pairs`` with their forms, dealt over enough tasks for scoring."""
+    return pairs_with_forms(pairs).repartition(scoring_tasks(pairs.sparkSession, n_pairs))
+
+
+def scoring_tasks(spark: SparkSession, n_pairs: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(n_pairs // PAIRS_PER_TASK) + 1)
 
 
 def block_pairs(blocks: DataFrame, candidates: str = "all") -> DataFrame:
@@ -71,8 +76,9 @@ def block_pairs(blocks: DataFrame, candidates: str = "all") -> DataFrame:
     ``candidates`` is ``"all"`` (every pair in a block) or ``"lsh"`` (only the
     pairs MinHash LSH finds likely similar, for blocks too large to compare
     fully). Pair counts grow quadratically within a block while AQE only sees
-    input bytes, so all pairs are spread over a partition count derived
-    from their exact number (one figure from the small block-size table).
+    input bytes, so all pairs are made in a number of tasks derived from their
+    exact number (one figure from the small block-size table) and scored where
+    they are made. Spellings are split into tokens once, before they are paired.
     """
     if candidates not in ("all", "lsh"):
         raise ValueError(f"unknown candidate source {candidates!r}")
@@ -84,7 +90,7 @@ def block_pairs(blocks: DataFrame, candidates: str = "all") -> DataFrame:
         return spread_pairs(pairs, pairs.count())
     sizes = block_sizes(blocks, POSTAL)
     n_pairs = sizes.agg(F.sum(F.col("spellings") * (F.col("spellings") - 1) / 2)).first()[0] or 0
-    return spread_pairs(candidate_pairs(blocks, POSTAL), n_pairs)
+    return candidate_pairs(cut_lineage(with_forms(blocks)), POSTAL, tasks=scoring_tasks(blocks.sparkSession, n_pairs))
 
 
 def score_pairs(blocks: DataFrame) -> DataFrame:

@@ -272,3 +272,35 @@ def test_scores_are_symmetric_and_bounded_on_random_text(spark):
         assert r.s_ab == r.s_ba and r.t_ab == r.t_ba
         assert 0 <= r.s_ab <= 100 and 0 <= r.t_ab <= 100
         assert r.s_ab == plain_set(r.a, r.b) and r.t_ab == plain_sort(r.a, r.b)
+
+
+def test_letters_bound_the_set_score(spark):
+    # Made-up names.
+    import random
+
+    from recordsmith.functions.similarity import highest_set_score, letter_counts, set_form, set_form_score
+
+    pick = random.Random(5)
+    words = ["cafe", "café", "golden", "goldn", "dragon", "no. 12", "The", "o'neil", "pizza", "_x_", ""]
+    rows = [(" ".join(pick.choices(words, k=pick.randint(0, 5))), " ".join(pick.choices(words, k=pick.randint(0, 5)))) for _ in range(600)]
+    df = spark.createDataFrame(rows, "a string, b string").select("a", "b", set_form("a").alias("x"), set_form("b").alias("y"))
+    scored = df.select("a", "b", set_form_score(F.col("x"), F.col("y")).alias("score"),
+                       highest_set_score(F.col("x"), F.col("y"), letter_counts(F.col("x")), letter_counts(F.col("y"))).alias("most"))
+    got = scored.collect()
+    assert all(r.score == plain_set(r.a, r.b) and r.score <= r.most for r in got)
+    assert sum(r.most < 65 for r in got) > 50
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_match_lists_hold_every_match_of_a_spelling(spark, request, which):
+    base = request.getfixturevalue(which)
+    pairs = linkage.restaurant_pair_scores(spark, base).filter("match").collect()
+    want = {}
+    for r in pairs:
+        left, right = (r.name_left, r.address_left, r.phone_left), (r.name_right, r.address_right, r.phone_right)
+        want.setdefault(left, set()).add(right)
+        want.setdefault(right, set()).add(left)
+    got = linkage.restaurant_match_lists(spark, base).collect()
+    assert {tuple(r[c] for c in TRIPLE): list(map(tuple, r.neighbours)) for r in got} == {
+        k: sorted(v, key=lambda t: [(x is not None, x or "") for x in t]) for k, v in want.items()}
+    assert all(r.n_neighbours == len(r.neighbours) for r in got)
