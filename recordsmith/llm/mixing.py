@@ -9,6 +9,7 @@ same documents are taken every time.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,6 @@ from recordsmith.llm.text import word_count
 from recordsmith.session import cut_lineage
 
 BITS = 10  # of the hash, at each of two levels; a threshold is exact to a millionth of a source
-PASSES = 4
 CLOSE = 0.01  # of the target; a smaller rest is left
 
 
@@ -83,11 +83,11 @@ def _plan(sizes: DataFrame, targets: DataFrame) -> tuple[DataFrame, int]:
 
     ``whole`` copies of all documents are taken, then one more of those that a
     threshold takes. What is left when a long document does not fit is filled
-    with shorter ones by a further threshold.
+    with shorter ones by further thresholds, until none fits or little is left.
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = cut_lineage(targets.withColumn("whole", whole).withColumn("rest0", F.col("target") - F.col("whole") * F.col("source_size")))
-    for i in range(PASSES):
+    for i in itertools.count():
         _, free = _extra(i)
         rows = (
             sizes.join(broadcast_if_small(plan), sizes.source.eqNullSafe(plan.source)).filter(free & (F.col("size") > 0))
@@ -107,9 +107,8 @@ def _plan(sizes: DataFrame, targets: DataFrame) -> tuple[DataFrame, int]:
             plan.join(cuts, "source_no", "left").withColumn(f"cut{i}", F.coalesce(f"cut{i}", F.lit(0)))
             .withColumn(f"rest{i + 1}", F.col(f"rest{i}") - F.coalesce("used", F.lit(0))).drop("used")
         )
-        if plan.filter(F.col(f"rest{i + 1}") > CLOSE * F.col("target")).isEmpty():
-            break
-    return plan, i + 1
+        if plan.filter((F.col(f"rest{i + 1}") > CLOSE * F.col("target")) & (F.col(f"rest{i + 1}") < F.col(f"rest{i}"))).isEmpty():
+            return plan, i + 1
 
 
 def _mixed(docs: DataFrame, key: str, source: str, text: str, weights: Sequence[float], share: float, most: float,
