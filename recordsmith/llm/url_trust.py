@@ -16,7 +16,7 @@ from recordsmith.llm.small import broadcast_if_small
 from recordsmith.llm.text import lower_ascii
 from recordsmith.session import cut_lineage
 
-LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+LINK = r"""(?i)<a\s[^<>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 FOLLOW = 0.85
 SETTLED = 1e-3  # change of a host's score, relative to the score
 
@@ -87,7 +87,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], key: str
     trusted. Returns ``key``, ``host``, ``path``, ``rule`` (null without one),
     ``verdict``, ``trust`` and ``distrust``, one row per input row. A null
     address, or one without ``://``, has empty host and path and is allowed; a
-    null page has no links. Other columns are not read.
+    null page has no links. A page takes time in proportion to its length. Other
+    columns are not read.
     """
     host, path = host_and_path(pages[url].cast("string"))
     placed = pages.select(pages[key].alias("key"), host.alias("host"), path.alias("path"), pages[html].cast("string").alias("html"))
