@@ -27,7 +27,7 @@ IBAN_COUNTRIES = {
     28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
     32: "LC", 33: "RU",
 }
-IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2}(?! [A-Z]{2}[0-9]{2}))(?:%s)(?![A-Za-z0-9])" % "|".join(
+IBAN = r"(?<![A-Za-z0-9])(?:%s)(?![A-Za-z0-9])" % "|".join(
     rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}+" for size, codes in IBAN_COUNTRIES.items())
 
 # Words that often stand before the data itself.
@@ -40,6 +40,7 @@ CONTEXT = {
     "short_card": "card|visa|amex|diners|payment|credit|debit",
 }
 NEARBY = 40
+TOGETHER = 100  # finds that are added to one array, as each addition copies it
 REPORTED = 0.7
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -96,8 +97,13 @@ def _spans(text: Column, kind: str, pattern: str, hint: Column, valid, score: fl
             F.when(valid(x["found"]), F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"),
         )
 
-    first = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    return F.when(hint, F.aggregate(found, first, add)["spans"]).otherwise(nothing)
+    def add_some(so_far: Column, some: Column) -> Column:
+        start = F.struct(so_far["at"].alias("at"), nothing.alias("spans"))
+        return F.aggregate(some, start, add, lambda own: F.struct(own["at"].alias("at"), F.concat(so_far["parts"], F.array(own["spans"])).alias("parts")))
+
+    parts = F.transform(F.sequence(F.lit(0), ((F.size(found) - 1) / TOGETHER).cast("int")), lambda i: F.slice(found, i * TOGETHER + 1, F.lit(TOGETHER)))
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+    return F.when(hint, F.aggregate(parts, first, add_some, lambda whole: F.flatten(whole["parts"]))).otherwise(nothing)
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -109,7 +115,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     and 8 to 15 digits) are always reported; ``iban`` (its country's
     length, mod-97) and
     ``short_card`` (13 to 15 digits that pass Luhn) only from a score of 0.7,
-    which for the latter takes a context word. A null or empty text has no
+    which for the latter takes a context word. Long texts are searched whole. A null or empty text has no
     spans; repeated rows stay repeated; other columns are not read.
     """
     rows = docs.select(docs[key].alias(key), F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"))
