@@ -1,10 +1,11 @@
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recordsmith.llm.mixing import mix_to_weights, mixed_rows
+from recordsmith.llm.mixing import mix_to_weights, mixed_rows, source_targets
 from recordsmith.llm.quality import fit_quality, keep_good, score_quality
 from recordsmith.llm.url_trust import host_trust, judge_urls
 from recordsmith.llm.vector_search import nearest_by_inner_product
@@ -47,6 +48,30 @@ def test_a_mix_meets_its_targets(spark):
     assert mix_to_weights(docs.limit(0), (5, 2, 1), 1.5, 2).count() == 0
 
 
+@pytest.mark.parametrize("share, most", [(1.5, 2), (0.5, 1), (3, 2)])
+def test_sources_share_by_weight_up_to_their_limits(spark, share, most):
+    sizes = {"a": 1000, "b": 10, "c": 400, "d": 0, "e": 70, "é": 300, None: 900}
+    rows = spark.createDataFrame([(s, n // 2) for s, n in sizes.items()] + [(s, n - n // 2) for s, n in sizes.items()], "source string, size long")
+    weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), [5, 2, 1] * 3))
+    want, left = dict.fromkeys(sizes, 0.0), share * sum(sizes.values())
+    while left > 1e-9 and (open_ones := [s for s in sizes if want[s] < most * sizes[s] - 1e-9]):
+        level, left = left / sum(weights[s] for s in open_ones), 0
+        for s in open_ones:  # what goes over the limit is shared out again
+            want[s] += level * weights[s]
+            left += max(0, want[s] - most * sizes[s])
+            want[s] = min(want[s], most * sizes[s])
+    got = {r.source: r.target for r in source_targets(rows, (5, 2, 1), share, most).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_a_page_of_open_tags_is_read_in_time(spark):
+    # Deliberately broken markup.
+    started = time.time()
+    pages = spark.createDataFrame([(1, "http://a.example/", "<a " * 300_000), (2, "http://b.example/", "<a x " + "y " * 500_000)], "page_id long, url string, html string")
+    assert judge_urls(pages, [("allow", "a.example", "/")]).count() == 2
+    assert time.time() - started < 60
+
+
 def test_rules_and_links_judge_addresses(spark):
     # Invented hosts.
     rules = [("allow", "good.example", "/"), ("block", "bad.example", "/"), ("allow", "bad.example", "/fine/")]
