@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from recordsmith.session import workspace_dir
 
 
+def _lead_to_roots(pairs: DataFrame) -> bool:
+    """Whether every node hangs below one other, which hangs below none."""
+    ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).union(pairs.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below")).filter("above > 1 or above = 1 and below = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node of its component) for every node that is not a root.
 
@@ -21,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of a hub over several tasks when it joins them.
     """
     pairs = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    spark, folder, before = edges.sparkSession, f"{workspace_dir(edges.sparkSession)}/components-{uuid.uuid4().hex}", None
+    spark, folder = edges.sparkSession, f"{workspace_dir(edges.sparkSession)}/components-{uuid.uuid4().hex}"
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         """Written and read again: a checkpoint would keep what the optimizer knows of all rounds, which slows it down."""
@@ -29,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     pairs, nth = stored(pairs, "edges"), 0
-    while True:
+    while not _lead_to_roots(pairs):
         nth += 1
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = stored(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), f"least-{nth}")
@@ -39,7 +45,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = pairs.groupBy("a").agg(F.min("b").alias("low"))
         smaller = pairs.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
         pairs = stored(smaller.union(lowest.select("a", F.col("low").alias("b"))).distinct(), f"pairs-{nth}")
-        state = pairs.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if state == before:
-            return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
