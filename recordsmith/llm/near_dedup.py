@@ -245,7 +245,9 @@ def _alike(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             yield found.filter(pc.greater_equal(likeness, ALIKE))
 
     sketch = lambda name: nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"of_{name}"))
-    both = pairs.join(sketch("a"), "a").join(sketch("b"), "b").select("a", "b", "of_a", "of_b")
+    lists = pairs.groupBy("a").agg(F.collect_list("b").alias("others"))  # at most 2 * WINDOW * TREES each
+    left = lists.join(sketch("a"), "a").select("a", "of_a", F.explode("others").alias("b"))
+    both = left.join(sketch("b"), "b").select("a", "b", "of_a", "of_b")
     return cut_lineage(both.mapInArrow(compare, "a binary, b binary, likeness int"))
 
 
@@ -302,15 +304,17 @@ def _linked(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> Data
         parts = placed.join(n_links, "node", "left").groupBy(*run, "root").agg(
             F.count(F.lit(1)).alias("n"), F.max_by("node", F.struct(F.coalesce("n_links", F.lit(0)), "node")).alias("hub"))
         parts = cut_lineage(parts)
-        unfinished = parts.groupBy(run).agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("n_parts")).filter("n_parts > 1")
-        members = cut_lineage(placed.join(broadcast_if_small(cut_lineage(unfinished.select(*run, "main"))), run).join(nodes.select("node", "sketch", "n_shingles"), "node"))
+        unfinished = parts.groupBy(run).agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("n_parts"),
+                                               F.count_if(F.col("n") > WINDOW).alias("n_hubs")).filter("n_parts > 1")
+        members = cut_lineage(placed.join(broadcast_if_small(cut_lineage(unfinished.select(*run, "main", "n_hubs"))), run).join(nodes.select("node", "sketch", "n_shingles"), "node"))
         if members.isEmpty():
             break
         if hubs:
             some = members.join(parts.filter(F.col("n") > WINDOW).select(*run, F.col("hub").alias("node")), [*run, "node"], "left_semi")
+            members = members.filter("n_hubs > 1 or root <> main")  # an only hub has nothing to find in its own component
         else:
             some = members.filter("root <> main")
-        more = _similar_across(some, members, sets_of(members.select("node").distinct()))
+        more = _similar_across(some, members, sets_of(members.select("node").union(some.select("node")).distinct()))
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     return roots
 
