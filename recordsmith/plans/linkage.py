@@ -49,6 +49,7 @@ FACT_COLUMNS = [
 ]
 # Target number of candidate pairs scored per task.
 PAIRS_PER_TASK = 50_000
+SKETCH_SIZE = 14  # as a power of two
 
 
 # --- DataFrame-level steps --------------------------------------------------------------
@@ -337,14 +338,25 @@ def inspection_dedup(spark: SparkSession, base: str) -> DataFrame:
     return stored
 
 
-def approx_restaurants_per_postal(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate distinct spellings and inspections per postal code (HyperLogLog++)."""
-    return _rows(spark, base).groupBy(POSTAL).agg(
-        F.approx_count_distinct(F.struct(*TRIPLE), 0.01).alias("spellings"),
-        F.approx_count_distinct("inspection_id", 0.01).alias("inspections"),
+def approximate_counts(rows: DataFrame) -> DataFrame:
+    """Approximate distinct spellings and inspections per postal code.
+
+    HyperLogLog sketches that count small sets exactly; larger ones are off by
+    about 1%.
+    """
+    # As JSON, a missing part differs from any other.
+    distinct = lambda value: F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_SIZE))
+    return rows.groupBy(POSTAL).agg(
+        distinct(F.to_json(F.struct(*TRIPLE))).alias("spellings"),
+        F.coalesce(distinct(F.col("inspection_id")), F.lit(0)).alias("inspections"),
     )
 
 
+def approx_restaurants_per_postal(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct spellings and inspections per postal code."""
+    return approximate_counts(_rows(spark, base))
+
+
 def inspection_row_checks(spark: SparkSession, base: str) -> DataFrame:
     """Raw rows failing a validation rule, with their first failing rule.
 

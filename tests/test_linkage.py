@@ -304,3 +304,15 @@ def test_match_lists_hold_every_match_of_a_spelling(spark, request, which):
     assert {tuple(r[c] for c in TRIPLE): list(map(tuple, r.neighbours)) for r in got} == {
         k: sorted(v, key=lambda t: [(x is not None, x or "") for x in t]) for k, v in want.items()}
     assert all(r.n_neighbours == len(r.neighbours) for r in got)
+
+
+def test_approximate_counts_are_close_for_groups_of_any_size(spark):
+    sizes = spark.range(2000).select(F.col("id"), F.when(F.col("id") == 0, 50_000).otherwise(F.col("id") % 30 + 1).alias("n"))
+    rows = sizes.select(F.col("id").cast("string").alias("business_postal_code"), F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i")).select(
+        "business_postal_code", F.when(F.col("i") % 3 > 0, F.concat(F.lit("n"), "i")).alias("business_name"),
+        F.concat(F.lit("n"), "i").alias("business_address"), F.lit(None).cast("string").alias("business_phone_number"),
+        F.concat("business_postal_code", F.lit("_"), "i").alias("inspection_id"))
+    want = {str(r.id): r.n for r in sizes.collect()}
+    for r in linkage.approximate_counts(rows.union(rows)).collect():
+        n = want[r.business_postal_code]
+        assert abs(r.spellings - n) <= 0.05 * n and abs(r.inspections - n) <= 0.05 * n
