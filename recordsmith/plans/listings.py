@@ -227,7 +227,11 @@ def fetched_ok_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def links_of(pages_ok: DataFrame) -> DataFrame:
-    parsed = parse_pages(pages_ok)
+    return links_in(parse_pages(pages_ok))
+
+
+def links_in(parsed: DataFrame) -> DataFrame:
+    """``url``, ``position`` (from 1) and ``href`` of every link of parsed pages."""
     return parsed.select(
         "url", F.posexplode(F.col("p.links")).alias("pos", "href")
     ).select("url", (F.col("pos") + 1).cast("int").alias("position"), "href")
@@ -317,7 +321,11 @@ def listings_of(pages: DataFrame) -> DataFrame:
     aggregation by URL then joins links to pages without a second parse or a
     second scan of the HTML.
     """
-    parsed = parse_pages(ok_pages(pages))
+    return listings_in(parse_pages(ok_pages(pages)))
+
+
+def listings_in(parsed: DataFrame) -> DataFrame:
+    """``listings_of`` for usable pages that are parsed already."""
     url = F.col("url")
     empty_fields = F.lit(None).cast(f"struct<{', '.join(f'{n}:{t}' for n, t in LISTING_LAYOUT)}>")
     own = F.struct(
@@ -355,9 +363,10 @@ def build_listings(spark: SparkSession, base: str) -> DataFrame:
     a new version with the same content.
     """
     pages = _pages(spark, base)
-    stored = publish_table(listings_of(pages), "listings")
+    parsed = cut_lineage(parse_pages(ok_pages(pages)))  # for the listings and for the links
+    stored = publish_table(listings_in(parsed), "listings")
     export_listings(stored, f"{tables_root(spark)}/exports/listings-{uuid.uuid4().hex}")
-    missing = coverage_of(pages, listing_links_of(links_of(ok_pages(pages)))).filter(
+    missing = coverage_of(pages, listing_links_of(links_in(parsed))).filter(
         F.col("linked") & (F.col("last_status").isNull() | (F.col("last_status") != 200))
     )
     publish_table(missing, "listings_not_fetched")
