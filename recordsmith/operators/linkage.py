@@ -8,13 +8,18 @@ computed in rounds so that no step needs the whole graph in one task.
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordsmith.functions.minhash import with_band_keys
 from recordsmith.functions.similarity import highest_set_score, letter_counts, ratio_udf, set_form, set_form_score, sorted_text, tokens
+from recordsmith.operators.components import connected_components
 from recordsmith.session import cut_lineage
 
 TRIPLE = ["business_name", "business_address", "business_phone_number"]
@@ -30,6 +35,11 @@ MATCH_THRESHOLD = 75
 # Block sizes above this many entities are split over several join tasks.
 PAIRS_SALT_CHUNK = 256
 
+# Representatives: rounds before connected groups are settled whole, and the
+# most edges (in both directions) of a group that one task settles.
+ROUNDS = 3
+GROUP_EDGES = 200_000
+
 # MinHash LSH for approximate candidates: character shingle length, and bands
 # of rows per band (16 x 2 = 32 hash functions).
 LSH_SHINGLE = 3
@@ -234,6 +244,31 @@ def match_lists(edges: DataFrame) -> DataFrame:
     )
 
 
+def _greedy(group: pa.Table) -> pa.Table:
+    """The greedy pass over all edges of a whole group: 1 for a representative, 2 for a variant."""
+    order = lambda triple: tuple((value is not None, value) for value in triple.values())  # NULL first, as in Spark
+    triples, neighbours = {}, defaultdict(list)
+    for v, w in zip(group["v"].to_pylist(), group["w"].to_pylist()):
+        triples[order(v)] = v
+        neighbours[order(v)].append(order(w))
+    status: dict[tuple, int] = {}
+    for v in sorted(triples):
+        status[v] = 2 if any(status.get(w) == 1 for w in neighbours[v]) else 1
+    return pa.table([pa.array([triples[v] for v in status], group.schema.field("v").type), pa.array(status.values(), pa.int32())],
+                    names=["v", "_new"])
+
+
+def _settle_groups(edges: DataFrame) -> DataFrame:
+    """``v`` and ``_new`` for all triples of connected groups with at most ``GROUP_EDGES`` edges."""
+    # Two triples with equal hashes only unite their groups, which changes no result.
+    hashed = edges.select("v", "w", F.xxhash64("v").alias("a"), F.xxhash64("w").alias("b"))
+    roots = connected_components(hashed.select("a", "b")).withColumnRenamed("node", "a")
+    grouped = cut_lineage(hashed.join(roots, "a", "left").select("v", "w", F.coalesce("root", "a").alias("root")))
+    small = grouped.groupBy("root").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") <= GROUP_EDGES)
+    schema = T.StructType([edges.schema["v"], T.StructField("_new", T.IntegerType())])
+    return grouped.join(small, "root", "left_semi").groupBy("root").applyInArrow(_greedy, schema)
+
+
 def select_representatives(edges: DataFrame) -> DataFrame:
     """Greedy independent set in priority order (smallest triple first), in rounds.
 
@@ -242,32 +277,37 @@ def select_representatives(edges: DataFrame) -> DataFrame:
     its live neighbours is a representative; those and their neighbours leave
     the graph; repeat. Each round is a few joins over the live part of the
     graph and its state is checkpointed, so the plan does not grow with rounds.
-    Groups of spelling variants are small and dense, so a few rounds suffice;
-    a long chain of matches in priority order needs about half its length.
+    Groups of spelling variants are small and dense, so a few rounds settle
+    nearly all. Long chains of matches would need about half their length;
+    after every ``ROUNDS`` rounds, the sequential pass settles each connected
+    group that is left, except those too large for one task.
     Returns (v, is_representative) for every triple with an edge.
     """
     edges = cut_lineage(edges.select("v", "w"))
     state = cut_lineage(edges.select("v").distinct().withColumn("status", F.lit(0)))
     # status: 0 live, 1 representative, 2 variant
-    while True:  # each round settles at least the smallest live triple
+    for nth in itertools.count(1):  # each round settles at least the smallest live triple
         live = state.filter(F.col("status") == 0).select("v")
         edges = live_edges = cut_lineage(
             edges.join(live, "v", "left_semi").join(live.select(F.col("v").alias("w")), "w", "left_semi")
         )
-        smallest = live_edges.groupBy("v").agg(F.min("w").alias("_min_w"))
-        chosen = (
-            live.join(smallest, "v", "left")
-            .filter(F.col("_min_w").isNull() | (F.col("v") < F.col("_min_w")))
-            .select("v")
-        )
-        dropped = (
-            live_edges.join(chosen, "v", "left_semi")
-            .select(F.col("w").alias("v"))
-            .distinct()
-        )
-        update = chosen.withColumn("_new", F.lit(1)).unionByName(
-            dropped.withColumn("_new", F.lit(2))
-        )
+        if nth % (ROUNDS + 1) == 0 and not live_edges.isEmpty():
+            update = _settle_groups(live_edges)
+        else:
+            smallest = live_edges.groupBy("v").agg(F.min("w").alias("_min_w"))
+            chosen = (
+                live.join(smallest, "v", "left")
+                .filter(F.col("_min_w").isNull() | (F.col("v") < F.col("_min_w")))
+                .select("v")
+            )
+            dropped = (
+                live_edges.join(chosen, "v", "left_semi")
+                .select(F.col("w").alias("v"))
+                .distinct()
+            )
+            update = chosen.withColumn("_new", F.lit(1)).unionByName(
+                dropped.withColumn("_new", F.lit(2))
+            )
         state = cut_lineage(
             state.join(update, "v", "left").select(
                 "v", F.coalesce(F.col("_new"), F.col("status")).alias("status")

@@ -41,6 +41,19 @@ def recode(column: Column | str, rules: Sequence[tuple[str, Iterable[int]]]) ->
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def greatest_label(column: Column | str, rules: Sequence[tuple[str, Iterable[int]]], when: Column) -> Column:
+    """Aggregate: the alphabetically last label that ``recode`` gives to a group's rows where ``when`` holds.
+
+    Labels are compared by their place in alphabetical order. A maximum of
+    numbers has a fixed width, so Spark aggregates by hashing; a maximum of
+    texts would make it sort.
+    """
+    labels = sorted({label for label, _ in rules})
+    recoded = recode(column, rules)
+    place = F.array_position(F.array(*map(F.lit, labels)), recoded).cast("int")
+    return F.try_element_at(F.array(*map(F.lit, labels)), F.max(F.when(when, place)))
+
+
 def recode_any(rules: Sequence[tuple[str, Mapping[str, Iterable[int]]]]) -> Column:
     """Fold several code columns into one label.
 

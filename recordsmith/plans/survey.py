@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.operators.reshape import (
     conform_schema,
+    greatest_label,
     keep_latest_rows,
     recode,
     recode_any,
@@ -137,7 +138,7 @@ def gov_vote_label(decoded: DataFrame) -> DataFrame:
     is_gov = F.col("masterquestion") == "GOV_VOTE"
     return decoded.groupBy(*INTERVIEW_KEY).agg(
         F.max(F.when(is_gov, F.col("master_response"))).alias("qvote"),
-        F.max(F.when(is_gov, recode("master_response", GOV_VOTE_MASTER_RULES))).alias("pre_gov_vote"),
+        greatest_label("master_response", GOV_VOTE_MASTER_RULES, is_gov).alias("pre_gov_vote"),
     ).select(
         "personid", "date", F.col("voterbaseid").alias("vb_voterbase_id"),
         F.col("qvote").cast("int"), "pre_gov_vote",
@@ -156,9 +157,7 @@ def pivot_partial(decoded: DataFrame) -> DataFrame:
         for mq, col in MASTER_QUESTION_COLUMNS.items()
     ]
     is_gov = F.col("masterquestion") == "GOV_VOTE"
-    aggs.append(
-        F.max(F.when(is_gov, recode("master_response", GOV_VOTE_MASTER_RULES))).alias("pre_gov_vote")
-    )
+    aggs.append(greatest_label("master_response", GOV_VOTE_MASTER_RULES, is_gov).alias("pre_gov_vote"))
     return decoded.groupBy(*INTERVIEW_KEY).agg(*aggs)
 
 

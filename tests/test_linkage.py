@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -5,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordsmith.functions.similarity import lcs_length, ratio
+from recordsmith.operators import linkage as linkage_operators
 from recordsmith.operators.linkage import TRIPLE, select_representatives
 from recordsmith.plans import linkage, linkage_sql
+from recordsmith.session import cut_lineage
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -158,6 +161,31 @@ def test_greedy_on_a_chain_is_not_transitive(spark):
     assert got == {"a": True, "b": False, "c": True}
 
 
+def _both_ways(spark, edges):
+    triple = "struct<business_name:string,business_address:string,business_phone_number:string>"
+    return spark.createDataFrame(edges + [(w, v) for v, w in edges], f"v {triple}, w {triple}")
+
+
+def test_a_long_chain_takes_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(linkage_operators, "cut_lineage", lambda df: steps.append(1) or cut_lineage(df))
+    chain = [(f"{i:04}", "addr", None) for i in range(2000)]
+    got = select_representatives(_both_ways(spark, list(zip(chain, chain[1:])))).collect()
+    assert {r.v.business_name: r.is_representative for r in got} == {f"{i:04}": i % 2 == 0 for i in range(2000)}
+    assert len(steps) < 20
+
+
+def test_whole_groups_are_settled_as_in_sequence(spark, monkeypatch):
+    monkeypatch.setattr(linkage_operators, "ROUNDS", 0)
+    draw = random.Random(5)
+    triples = [(name, address, phone) for name in ("A", "a", "\u00e9", "\U0001f600", "\uffee", "") for address in (None, "", "x")
+               for phone in (None, "1", "2")]
+    edges = list({tuple(sorted(draw.sample(triples, 2), key=repr)) for _ in range(60)})
+    reps, mapping = plain_greedy(edges)
+    got = select_representatives(_both_ways(spark, edges)).collect()
+    assert {tuple(r.v): r.is_representative for r in got} == {v: v in reps for v in mapping}
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_are_all_scored_pairs_over_the_threshold(spark, request, which):
     base = request.getfixturevalue(which)

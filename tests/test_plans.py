@@ -25,6 +25,12 @@ def test_survey_pipelines_stay_in_the_jvm(spark, small, build):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+@pytest.mark.parametrize("build", [survey.gov_vote_label_2016, survey.pre_wave_2016, survey.build_pre_survey_waves])
+def test_survey_aggregations_hash_instead_of_sorting(spark, small, build):
+    plan = _plan(build(spark, small))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def _scored_fields(plan: str) -> list[int]:
     """Number of ratios computed by each Python step, last step first."""
     return [line.split("], [")[0].count("_ratio_batch(") for line in plan.splitlines() if "ArrowEvalPython" in line]
