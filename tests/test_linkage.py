@@ -344,3 +344,39 @@ def test_approximate_counts_are_close_for_groups_of_any_size(spark):
     for r in linkage.approximate_counts(rows.union(rows)).collect():
         n = want[r.business_postal_code]
         assert abs(r.spellings - n) <= 0.05 * n and abs(r.inspections - n) <= 0.05 * n
+
+
+def _made_up_blocks(spark):
+    """Made-up spellings, many of which match; some lack a phone."""
+    draw = random.Random(3)
+    words = ["Golden", "Dragon", "Noodle", "House", "Café", "Bar"]
+    triples = {(" ".join(draw.sample(words, 3)), f"{draw.randint(1, 30)} Main St", draw.choice([None, "+14155550101", "415 555 0199"]))
+               for _ in range(150)}
+    rows = [(*t, postal, 4) for t in sorted(triples, key=repr) for postal in draw.sample(["94110", "94111"], draw.randint(1, 2))]
+    return spark.createDataFrame(rows, "business_name string, business_address string, business_phone_number string, business_postal_code string, band int")
+
+
+def test_parts_of_a_block_find_every_match_once(spark):
+    blocks = _made_up_blocks(spark)
+    every = Counter(map(tuple, linkage.score_pairs(blocks).filter("match").drop("total", "match").collect()))
+    triples = linkage_operators.numbered(blocks)
+    found = linkage_operators.block_matches(triples, tasks=3, chunk=7)
+    assert len(every) > 100 and Counter(map(tuple, found.collect())) == every
+
+
+def test_known_spellings_are_compared_with_new_ones_only(spark):
+    blocks = _made_up_blocks(spark).withColumn("new", F.col("business_address") < "2")
+    is_new = F.least("address_left", "address_right") < "2"
+    every = Counter(map(tuple, linkage.score_pairs(blocks.drop("new")).filter("match").filter(is_new).drop("total", "match").collect()))
+    for chunk in (7, 4096):
+        found = linkage_operators.block_matches(linkage_operators.numbered(blocks), tasks=3, chunk=chunk)
+        assert every and Counter(map(tuple, found.collect())) == every
+
+
+def test_numbers_stand_for_triples_in_choosing_representatives(spark):
+    triples = linkage_operators.numbered(_made_up_blocks(spark))
+    matches = linkage_operators.block_matches(triples, 2, columns=["id", *TRIPLE])
+    edges = linkage_operators.match_edges(matches)
+    plain = linkage_operators.representative_map(edges, select_representatives(edges))
+    ids = matches.select(F.col("id_right").alias("v"), F.col("id_left").alias("w")).distinct()
+    assert sorted(linkage_operators.named_representatives(ids, triples).collect(), key=repr) == sorted(plain.collect(), key=repr)
