@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from recordsmith.sources import tables
+from recordsmith.sources import delimited, tables
 from recordsmith.streaming.ingest import row_digest
 
 
@@ -34,3 +34,11 @@ def test_commits_never_go_back_in_time(spark, monkeypatch):
 def test_rows_that_differ_by_a_microsecond_have_their_own_digest(spark):
     rows = spark.sql("select explode(array(timestamp'2020-01-01 00:00:00.000001', timestamp'2020-01-01 00:00:00.000002')) as t")
     assert row_digest(rows).select("t").distinct().count() == row_digest(rows).drop("t").distinct().count() == 2
+
+
+def test_exports_are_cut_into_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).selectExpr("id", "concat('a\n|', id) as text").coalesce(1)
+    delimited.write_delimited(rows, str(tmp_path / "export"), sep="|")
+    assert len(list((tmp_path / "export").glob("part-*"))) == 4
+    assert sorted(delimited.read_delimited(spark, str(tmp_path / "export"), rows.schema, sep="|").collect()) == sorted(rows.collect())
