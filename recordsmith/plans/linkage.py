@@ -53,6 +53,8 @@ PAIRS_PER_TASK = 1_000_000
 # The same where pairs are compared as matrices and only matching ones are kept.
 COMPARED_PER_TASK = 10_000_000
 SKETCH_SIZE = 14  # as a power of two
+# Whole rows that one task holds to count their copies.
+ROWS_PER_TASK = 500_000
 
 
 # --- DataFrame-level steps --------------------------------------------------------------
@@ -345,6 +347,17 @@ def clean_inspection_facts(spark: SparkSession, base: str) -> DataFrame:
     return clean_tables(canonical_inspections(spark, base))[1]
 
 
+def counted_copies(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Distinct rows with their number of ``copies``.
+
+    Nearly all rows differ, so they are dealt out before they are grouped, over
+    as many tasks as their number takes: no task holds a whole large file.
+    """
+    shuffled = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartition(max(shuffled, rows.count() // rows_per_task + 1), *rows.columns)
+    return dealt.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def inspection_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Distinct raw rows with their number of copies.
 
@@ -352,7 +365,7 @@ def inspection_dedup(spark: SparkSession, base: str) -> DataFrame:
     removed as the one-row table ``inspection_dedup_report``.
     """
     rows = _rows(spark, base)
-    stored = publish_table(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")), "distinct_inspections")
+    stored = publish_table(counted_copies(rows), "distinct_inspections")
     removed = F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("removed_rows")
     publish_table(stored.agg(removed), "inspection_dedup_report")
     return stored

@@ -380,3 +380,10 @@ def test_numbers_stand_for_triples_in_choosing_representatives(spark):
     plain = linkage_operators.representative_map(edges, select_representatives(edges))
     ids = matches.select(F.col("id_right").alias("v"), F.col("id_left").alias("w")).distinct()
     assert sorted(linkage_operators.named_representatives(ids, triples).collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_copies_are_counted_in_as_many_tasks_as_there_are_rows_for(spark):
+    rows = spark.range(1000).selectExpr("id % 900 as a", "if(id % 2 = 0, null, 'x') as b")
+    counted = linkage.counted_copies(rows, rows_per_task=20)
+    assert counted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60
+    assert counted.count() == 900 and counted.agg(F.sum("copies")).first()[0] == 1000
