@@ -373,6 +373,13 @@ def test_known_spellings_are_compared_with_new_ones_only(spark):
         assert every and Counter(map(tuple, found.collect())) == every
 
 
+def test_parts_of_a_block_find_every_likely_pair_once(spark):
+    triples = linkage_operators.lsh_buckets(linkage_operators.numbered(_made_up_blocks(spark)))
+    for scored in (False, True):
+        whole, parts = (Counter(map(tuple, linkage_operators.block_matches(triples, 3, chunk=n, scored=scored).collect())) for n in (4096, 7))
+        assert whole == parts and len(whole) > 100 and set(whole.values()) == {1}
+
+
 def test_numbers_stand_for_triples_in_choosing_representatives(spark):
     triples = linkage_operators.numbered(_made_up_blocks(spark))
     matches = linkage_operators.block_matches(triples, 2, columns=["id", *TRIPLE])
