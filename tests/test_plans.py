@@ -2,6 +2,7 @@
 
 import pytest
 
+from recordsmith.functions import matching
 from recordsmith.plans import linkage, survey
 
 
@@ -40,8 +41,20 @@ def test_pair_scoring_calls_python_once_per_pair(spark, small):
     assert _scored_fields(_plan(linkage.restaurant_pair_scores(spark, small))) == [3]
 
 
-def test_matching_scores_names_first_and_no_field_twice(spark, small):
-    assert _scored_fields(_plan(linkage.restaurant_matches(spark, small))) == [2, 1]
+def test_matching_scores_names_first_and_no_field_twice(spark, small, monkeypatch):
+    plan = _plan(linkage.restaurant_matches(spark, small))
+    assert _scored_fields(plan) == [] and plan.count("FlatMapGroupsInArrow") == 1  # no pair waits as a row for its scores
+
+    calls = []
+    for name in ("set_score", "ratio"):
+        score = getattr(matching, name)
+        monkeypatch.setattr(matching, name, lambda a, b, score=score: calls.append((a, b)) or score(a, b))
+    left = [["bar blue", "bar blue", "noodle zen"], ["1 main st", "2 main st", "1 main st"], ["415", "416", "415"]]
+    right = [["bar blu", "bar blu"], ["1 main street", "3 main st"], ["415", "417"]]
+    found = [pair for strip in matching.matches(left, right, (7, 2, 1), 75) for pair in zip(*strip)]
+    fields = [next(k for k in range(3) if a in left[k] and b in right[k]) for a, b in calls]
+    assert found and len(calls) == len(set(calls)) and fields == sorted(fields) and set(fields) == {0, 1, 2}
+    assert not any(a == "noodle zen" for a, _ in calls)
 
 
 def test_results_do_not_depend_on_partition_count(spark, small):
