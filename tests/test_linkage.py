@@ -394,3 +394,26 @@ def test_copies_are_counted_in_as_many_tasks_as_there_are_rows_for(spark):
     counted = linkage.counted_copies(rows, rows_per_task=20)
     assert counted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60
     assert counted.count() == 900 and counted.agg(F.sum("copies")).first()[0] == 1000
+
+
+def test_representatives_need_few_of_the_matching_pairs(spark, monkeypatch):
+    # Forty spellings of one name all match each other; only a chain of matches needs its pairs.
+    rows = [("Jade Bowl Cafe", f"{n} Polk St", None, code) for n in range(10, 50) for code in ("94110", "94111")[:1 + n % 2]]
+    rows += [(name, "7 Ellis St", None, "94110") for name in ("Aa Bb Cc Dd Ee", "Bb Cc Dd Ee Ff", "Cc Dd Ee Ff Gg", "Dd Ee Ff Gg Hh", "Ee Ff Gg Hh Ii")]
+    blocks = linkage_operators.assign_blocks(spark.createDataFrame(rows, "business_name string, business_address string, business_phone_number string, business_postal_code string"))
+    triples = linkage_operators.numbered(blocks)
+    pairs = linkage_operators.block_matches(triples, 2, columns=["id"]).select(F.col("id_right").alias("v"), F.col("id_left").alias("w")).distinct()
+    expected = sorted(linkage_operators.named_representatives(pairs, triples).collect(), key=repr)
+    n_pairs, compare, stored = pairs.count(), linkage_operators.block_matches, []
+
+    def counted(*args, **options):
+        stored.append(compare(*args, **options).count())
+        return compare(*args, **options)
+
+    monkeypatch.setattr(linkage_operators, "block_matches", counted)
+    for passes, chunk in ((1, 4096), (2, 7)):
+        monkeypatch.setattr(linkage_operators, "PASSES", passes)
+        got, matched = linkage_operators.block_representatives(triples, lambda some: 3, chunk=chunk)
+        assert matched.agg(F.sum("n_earlier")).first()[0] == n_pairs > 40 * 39 / 2
+        assert sorted(got.collect(), key=repr) == expected
+    assert 0 < stored[0] < 10 and stored[1] <= stored[0]
