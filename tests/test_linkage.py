@@ -417,3 +417,18 @@ def test_representatives_need_few_of_the_matching_pairs(spark, monkeypatch):
         assert matched.agg(F.sum("n_earlier")).first()[0] == n_pairs > 40 * 39 / 2
         assert sorted(got.collect(), key=repr) == expected
     assert 0 < stored[0] < 10 and stored[1] <= stored[0]
+
+
+def test_spellings_of_a_large_block_are_sent_once_to_list_its_pairs(spark, monkeypatch, tmp_path):
+    names = spark.range(3000).selectExpr("concat('Cafe ', 1000 + id) as business_name", "'1 Polk St' as business_address",
+                                         "string(null) as business_phone_number", "'94110' as business_postal_code")
+    names.write.parquet(f"{tmp_path}/inspection_rows.parquet")
+    sides, sent = linkage_operators._sides, []
+
+    def counted(*args):
+        sent.extend(side.count() for side in sides(*args))
+        return sides(*args)
+
+    monkeypatch.setattr(linkage_operators, "_sides", counted)
+    assert linkage.restaurant_candidate_pairs(spark, str(tmp_path)).count() == 3000 * 2999 // 2
+    assert sent == [3000, 3000]
