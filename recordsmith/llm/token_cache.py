@@ -2,12 +2,15 @@
 
 A word-level tokenizer never looks across a space or a line break, so the ids
 of a text are the ids of its chunks in order. Chunks repeat a lot, so each
-worker encodes a chunk once and joins cached ids.
+worker encodes a chunk once and joins cached ids. Where the tokenizer parts
+letters from a following full stop or comma, a word that ends a clause costs
+nothing new either.
 """
 
 from __future__ import annotations
 
 import ctypes
+import string
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 CACHED_CHUNKS = 300_000
 BATCH_CHARS = 1_000_000
+LETTERS = frozenset(string.ascii_letters)
 
 
 def hand_back_memory() -> None:
@@ -31,11 +35,13 @@ class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     ``encode_chunks`` maps a list of distinct chunks to the packed ids of each.
+    ``parted`` tells that a letter and a full stop or comma after it never share a token.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], cached: int = CACHED_CHUNKS):
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], cached: int = CACHED_CHUNKS, parted: bool = False):
         self._encode_chunks = encode_chunks
         self._cached = cached
+        self._parted = parted
         self._ids: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -43,8 +49,13 @@ class TextEncoder:
         ids = self._ids
         if len(ids) > self._cached:
             ids = self._ids = {"": b""}
-        new = list({chunk for chunks in split for chunk in chunks if chunk not in ids})
-        ids.update(zip(new, self._encode_chunks(new)))
+        new = set().union(*split).difference(ids)
+        ended = [c for c in new if c[-1] in ".," and c[-2:-1] in LETTERS] if self._parted else []
+        new.difference_update(ended)
+        new.update(part for c in ended for part in (c[:-1], c[-1]) if part not in ids)
+        whole = list(new)
+        ids.update(zip(whole, self._encode_chunks(whole)))
+        ids.update((c, ids[c[:-1]] + ids[c[-1]]) for c in ended)
         return [b"".join(map(ids.__getitem__, chunks)) for chunks in split]
 
     def forget(self) -> None:

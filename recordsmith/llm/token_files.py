@@ -11,6 +11,7 @@ any storage that Spark reaches will do.
 from __future__ import annotations
 
 import functools
+import json
 import os
 from array import array
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ from recordsmith.llm.token_cache import TextEncoder, key_array, keyed, keyed_bat
 END_ID = 1
 FRAME_IDS = 65_536
 CACHED_CHUNKS = 700_000  # for each worker; about 150 MB
+WORDS_TOGETHER = 1000
 
 
 @functools.lru_cache(maxsize=1)
@@ -38,10 +40,34 @@ def _encoder(definition: str) -> TextEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(chunks: list[str]) -> list[bytes]:
+    def one_by_one(chunks: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    return TextEncoder(encode, CACHED_CHUNKS)
+    splitter = tokenizer.pre_tokenizer
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    parted = splitter is not None and len(splitter.pre_tokenize_str("a. a, a")) == 5 and not any(token[-1] in ".," for token in added)
+    suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+    if not (parted and suffix):
+        return TextEncoder(one_by_one, CACHED_CHUNKS, parted)
+    vocabulary = tokenizer.get_vocab()
+    last = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
+    last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        """Words of letters only go to the library as one text, which takes it less time than a text for each."""
+        found: dict[str, bytes] = {}
+        words = [c for c in chunks if c.isalpha()]
+        for some in (words[at : at + WORDS_TOGETHER] for at in range(0, len(words), WORDS_TOGETHER)):
+            ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(last[ids]) + 4).tolist()
+            if len(ends) == len(some):  # otherwise the tokenizer splits one of them
+                packed = ids.tobytes()
+                found.update(zip(some, (packed[i:j] for i, j in zip([0, *ends], ends))))
+        others = [c for c in chunks if c not in found]
+        found.update(zip(others, one_by_one(others)))
+        return [found[c] for c in chunks]
+
+    return TextEncoder(encode, CACHED_CHUNKS, parted)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, key: str = "doc_id", text: str = "text",

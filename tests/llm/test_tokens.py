@@ -10,13 +10,14 @@ from tokenizers import Tokenizer
 from recordsmith.llm.bpe import BytePairModel, decode_ids, encode_texts
 from recordsmith.llm.token_blocks import BLOCK, pack, unpack
 from recordsmith.llm.token_cache import TextEncoder
-from recordsmith.llm.token_files import read_token_files, write_token_files
+from recordsmith.llm.token_files import _encoder, read_token_files, write_token_files
 from recordsmith.session import workspace_dir
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LIBRARY = Tokenizer.from_file(FILE)
 with open(FILE, encoding="utf-8") as file:
-    MODEL = BytePairModel(file.read())
+    DEFINITION = file.read()
+MODEL = BytePairModel(DEFINITION)
 ENCODER = TextEncoder(MODEL.encode_chunks, cached=50)
 
 # Texts made up to be awkward.
@@ -47,6 +48,25 @@ def test_any_text_encodes_as_the_library_does(text):
     check(text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.sampled_from("abehintsABÉéσςİ0123 \n\t'.,<|>漢🙂\u0301\u00a0"), max_size=40) | st.text(max_size=20), max_size=5))
+def test_words_encoded_together_have_the_ids_they_have_alone(texts):
+    texts = [*texts, *ODD_TEXTS]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in _encoder(DEFINITION).encode(texts)] == list(map(ids_of, texts))
+
+
+def test_a_word_before_a_full_stop_is_not_encoded_again():
+    asked = []
+
+    def encode(chunks):
+        asked.extend(chunks)
+        return [c.encode() for c in chunks]
+
+    encoder = TextEncoder(encode, parted=True)
+    assert encoder.encode(["one two", "One. two, two. 3. ..", "two."]) == [b"onetwo", b"One.two,two.3...", b"two."]
+    assert sorted(asked) == sorted(["one", "two", "One", ".", ",", "3.", ".."])
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 9), max_size=3 * BLOCK), st.integers(0, 600), st.integers(0, 600))
 def test_blocks_return_every_id_and_every_slice(ids, start, length):
